@@ -159,7 +159,7 @@ def mapping_sync(table_mapping: DataFrame, tenants: DataFrame) -> DataFrame:
     ])
     general = active.select("TenantId", F.inline(literal))
     overridden = general.join(specific.select("TenantId", "source_table").distinct(), ["TenantId", "source_table"], "left_anti")
-    return overridden.unionByName(specific)
+    return overridden.unionByName(specific).select("TenantId", *cols)
 
 
 def mapping_lint(table_mapping: DataFrame, column_mapping: DataFrame) -> DataFrame:
