@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tenantflow.operators import scd
+from tenantflow.operators.replay import replay_days
 from tenantflow.operators.mapping import (
     PRODUCT_SPEC,
     column_mapping_project as project_columns,
@@ -31,7 +32,7 @@ from tenantflow.plans.inputs import (
     table,
 )
 from tenantflow.schemas import DAY, GOLD_PRODUCTS, STAGING_PRODUCTS, TENANT
-from tenantflow.session import ensure_checkpoint_dir, work_dir
+from tenantflow.session import work_dir
 from tenantflow.sources.gold import read_dimension, write_dimension
 
 #: Run date of the Gold merge when none is given: the day after the last drop day.
@@ -178,22 +179,21 @@ def _tie_order(spec) -> list[str]:
     return [c for c in preferred if c in spec.values] + rest
 
 
+def replay_staged(spark: SparkSession, root: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+    """Per day of ``first``..``last``, that day's Silver products without NULL ids, one per key."""
+    rows = silver_products(spark, root).where(F.col(DAY).between(F.lit(first), F.lit(last)))
+    return latest_per_key(rows, [TENANT, "product_id", DAY], list(_tie_order(PRODUCT_SPEC)))
+
+
 def gold_replay_daily(spark: SparkSession, root: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """Apply each day's product drops in day order, one merge per day, from current Gold.
 
     Each day's source is that day's Silver rows (NULL ids dropped), one per
-    key. The per-day sources come from one aggregation; the dimension is
-    checkpointed to the shared checkpoint folder after each day to keep the
-    plan short.
+    key, merged with ``as_of`` equal to the day. All days are replayed in
+    one pass (one shuffle on the key) rather than one merge per day.
     """
-    ensure_checkpoint_dir(spark)
-    rows = silver_products(spark, root).where(F.col(DAY).between(F.lit(first), F.lit(last)))
-    staged = latest_per_key(rows, [TENANT, "product_id", DAY], list(_tie_order(PRODUCT_SPEC))).checkpoint()
-    days = sorted(r[0] for r in staged.select(DAY).distinct().collect())
-    dim = gold_products(spark, root)
-    for d in days:
-        dim = scd.scd_apply(dim, staged.where(F.col(DAY) == F.lit(d)), PRODUCT_SPEC, d).checkpoint()
-    return dim.select(*GOLD_PRODUCTS.fieldNames())
+    staged = replay_staged(spark, root, first, last)
+    return replay_days(gold_products(spark, root), staged, PRODUCT_SPEC, DAY).select(*GOLD_PRODUCTS.fieldNames())
 
 
 def _orders_staged(spark: SparkSession, root: str, *, transforms: bool):

@@ -26,18 +26,24 @@ def _rebalanced(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", TENANT, DAY)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop file system."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def write_slices(df: DataFrame, path: str) -> None:
     """Replace every (tenant, day) slice present in ``df``; leave the rest.
 
     Dynamic partition overwrite rewrites only the slices that receive rows.
+    A table that does not exist yet is written directly, which skips the
+    staging-and-rename commit of dynamic overwrite.
     """
-    (
-        _rebalanced(df)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(TENANT, DAY)
-        .parquet(path)
-    )
+    writer = _rebalanced(df).write.partitionBy(TENANT, DAY)
+    if path_exists(df.sparkSession, path):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    else:
+        writer.mode("errorifexists").parquet(path)
 
 
 def silver_partition_overwrite(df: DataFrame, path: str, tenant: str, day: date) -> None:
@@ -76,10 +82,9 @@ def silver_schema_merge(spark: SparkSession, df: DataFrame, path: str) -> DataFr
     INT with DOUBLE); new columns go last. Returns the aligned rows; writing
     them lets readers see the widened schema.
     """
-    try:
-        current = table_schema(spark, path)
-    except Exception:  # no table yet: the incoming schema starts it
+    if not path_exists(spark, path):
         return df
+    current = table_schema(spark, path)
     known = {f.name: f.dataType for f in current.fields}
     cols = []
     for name in df.columns:
