@@ -142,6 +142,12 @@ def scd_preview(spark: SparkSession, root: str) -> DataFrame:
     return scd.scd_preview(gold_products(spark, root), _staged_for_merge(spark, root), PRODUCT_SPEC)
 
 
+def scd_apply_plan(spark: SparkSession, root: str, as_of: date = RUN_DATE) -> DataFrame:
+    """The next product dimension as a plan, validated but not written."""
+    nxt, _refused = scd.scd_merge_checked(gold_products(spark, root), _staged_for_merge(spark, root), PRODUCT_SPEC, as_of)
+    return nxt
+
+
 def scd_apply(spark: SparkSession, root: str, as_of: date = RUN_DATE) -> DataFrame:
     """Validate, merge and write the next product dimension; return it read back.
 
