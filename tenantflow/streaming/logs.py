@@ -26,7 +26,7 @@ BLOB_SCHEMA = StructType([
 LATENESS = "5 days"
 
 
-def blob_stream(spark: SparkSession, source: str, schema: StructType = BLOB_SCHEMA, files_per_batch: int = 8) -> DataFrame:
+def blob_stream(spark: SparkSession, source: str, schema: StructType = BLOB_SCHEMA, files_per_batch: int = 64) -> DataFrame:
     """Stream blob records from the Parquet files landing under ``source``."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
@@ -46,7 +46,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def ingest_log_stream(spark: SparkSession, source: str, target: str, checkpoint: str, *,
-                      lateness: str = LATENESS, files_per_batch: int = 8) -> None:
+                      lateness: str = LATENESS, files_per_batch: int = 64) -> None:
     """Run the ingest over everything that has landed, then stop (restartable).
 
     Typed events go to ``target/events``; malformed blobs to
@@ -80,7 +80,7 @@ def read_ingested_events(spark: SparkSession, target: str) -> DataFrame:
 
 
 def failure_alert_stream(spark: SparkSession, source: str, target: str, checkpoint: str, *,
-                         lateness: str = LATENESS, window: str = "1 hour", files_per_batch: int = 8) -> None:
+                         lateness: str = LATENESS, window: str = "1 hour", files_per_batch: int = 64) -> None:
     """Count failed loads per tenant and hourly event-time window as blobs land.
 
     Each micro-batch stores, per window, the failures first seen in that

@@ -23,12 +23,12 @@ from tenantflow.sources.silver import read_silver, write_slices
 ORDER_STATUSES = "O, F, P"
 
 
-def drop_stream(spark: SparkSession, source: str, schema: StructType = BRONZE_ORDERS, files_per_batch: int = 16) -> DataFrame:
+def drop_stream(spark: SparkSession, source: str, schema: StructType = BRONZE_ORDERS, files_per_batch: int = 256) -> DataFrame:
     """Stream order drops landing under ``source``."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def load_orders_stream(spark: SparkSession, source: str, silver: str, checkpoint: str, *, files_per_batch: int = 16) -> None:
+def load_orders_stream(spark: SparkSession, source: str, silver: str, checkpoint: str, *, files_per_batch: int = 256) -> None:
     """Load every landed drop into its Silver slice, then stop (restartable)."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +48,7 @@ def read_streamed_silver(spark: SparkSession, silver: str) -> DataFrame:
     return read_silver(spark, silver).select(*SILVER_ORDERS.fieldNames())
 
 
-def dq_count_stream(spark: SparkSession, source: str, target: str, checkpoint: str, *, files_per_batch: int = 16) -> None:
+def dq_count_stream(spark: SparkSession, source: str, target: str, checkpoint: str, *, files_per_batch: int = 256) -> None:
     """Keep NOT_NULL(customer_id) and ALLOWED_VALUES(status) failure counts per drop.
 
     Counts are stored per (tenant, day) slice and replaced when a drop
