@@ -72,7 +72,8 @@ def _load_table(spark: SparkSession, bronze: DataFrame, path: str, now: datetime
     """Write the Silver rows of ``bronze`` slice by slice; return the slices written with row counts."""
     rows = silver_schema_merge(spark, s.to_silver(bronze, now), path)
     write_slices(rows, path)
-    written = read_silver(spark, path).join(bronze.select(TENANT, F.col(DAY).alias("_d")).distinct()
+    slice_schema = StructType([rows.schema[TENANT], rows.schema[DAY]])
+    written = spark.read.schema(slice_schema).parquet(path).join(bronze.select(TENANT, F.col(DAY).alias("_d")).distinct()
                                             .select(TENANT, F.to_date("_d", "yyyyMMdd").alias(DAY)), [TENANT, DAY], "left_semi")
     return written.groupBy(TENANT, DAY).agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -118,7 +119,8 @@ def load_table(spark: SparkSession, bronze: DataFrame, path: str, *, table_name:
 
 
 def _silver_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return read_silver(spark, path).select(*schema.fieldNames())
+    """Read a Silver table this run wrote, with its known schema (no footer merge)."""
+    return read_silver(spark, path, schema).select(*schema.fieldNames())
 
 
 def bronze_to_silver_orders(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
