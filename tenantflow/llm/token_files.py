@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from tenantflow.llm import token_codec
 #: A segment is closed once it holds so many ids; a longer document stays whole.
 SEGMENT_IDS = 1 << 18
 
-#: Words whose ids a task remembers.
+#: Words whose ids a Python worker remembers.
 MEMO_WORDS = 600_000
 
 #: Stands between words that are encoded together.
@@ -32,13 +33,15 @@ SEGMENTS = "shard int, segment int, first_id long, n_ids long, doc_ids array<lon
 DOCUMENTS = "shard int, doc_id long, place long, n_tokens long, ids binary"
 
 
+@cache
 def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     """A function from a whole text to its ids as little-endian uint32.
 
     For tokenizers that lower-case, drop blanks and part letters from
     punctuation. Words recur, so their ids are remembered and each text is put
     together from them; a word of plain letters goes straight to the
-    tokenizer's model.
+    tokenizer's model. The memory outlives a task: later ones on the same
+    Python worker start with it.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -154,12 +157,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids``.
 
     ``ids`` are little-endian uint32 values. The only global step adds up one
-    number per shard.
+    number per shard, and so small a table is what goes to every task.
     """
     segments = spark.read.schema(SEGMENTS).parquet(path)
     shards = segments.groupBy("shard").agg(F.sum("n_ids").alias("held"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("shard_start"))
     docs = segments.mapInArrow(_documents, DOCUMENTS)
-    return docs.join(shards, "shard").select(
+    return docs.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("shard_start") + F.col("place")).alias("start"), "n_tokens", "ids")
