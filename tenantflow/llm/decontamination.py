@@ -11,13 +11,14 @@ is dealt into blocks that one pass over the documents meets in turn.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tenantflow.llm.words import ALPHANUMERIC, FOLD_CASE, Words, covered, window_hashes, window_starts, word_chunks
 
@@ -25,7 +26,9 @@ from tenantflow.llm.words import ALPHANUMERIC, FOLD_CASE, Words, covered, window
 BLOCK_WINDOWS = 1_000_000
 
 WINDOWS = "length int, hash long, words binary, item string"
-STATE = "id long, text string, hits binary, items array<string>, n_words long, n_hit long"
+#: What a pass over the documents hands to the next one, beside the columns to keep.
+STATE = StructType().add("text", "string").add("hits", "binary").add("items", ArrayType(StringType())).add(
+    "n_words", "long").add("n_hit", "long")
 
 
 @dataclass
@@ -104,7 +107,7 @@ def _scan(batches: Iterator[pa.RecordBatch], blocks: list[Block], keep_text: boo
         yield pa.record_batch([batch.column(0), texts if keep_text else pa.nulls(len(texts), pa.string()),
                                pa.array(hits, pa.binary()), pa.array([sorted(x) for x in items], pa.list_(pa.string())),
                                pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64())],
-                              names=["id", "text", "hits", "items", "n_words", "n_hit"])
+                              names=["row", "text", "hits", "items", "n_words", "n_hit"])
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,14 +136,15 @@ def _without(raw: str, part: Words, text: int, hits: bytes) -> str:
 
 
 def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, *, size: int = 10, clean: bool = False,
-                         id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
+                         keep: Sequence[str] = ("doc_id",), text_col: str = "text", item_col: str = "item_id",
                          item_text_col: str = "text", block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """How much of each document is benchmark text.
 
-    Returns, for every row of ``docs``, the id, ``n_words``, ``n_hit`` (words
-    inside an occurrence of a window), ``items`` (the items these come from,
-    sorted as strings) and, with ``clean``, ``clean_text`` without the hit
-    spans. Other columns are ignored. NULL and empty texts have no words;
+    Returns, for every row of ``docs``, the columns in ``keep``, ``n_words``,
+    ``n_hit`` (words inside an occurrence of a window), ``items`` (the items
+    these come from, sorted as strings) and, with ``clean``, ``clean_text``
+    without the hit spans; kept columns that bear these names are replaced.
+    NULL and empty texts have no words;
     repeated rows are judged one by one; an item without an id still marks
     words but isn't listed. With an empty benchmark nothing is hit.
     """
@@ -148,16 +152,18 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, *, size: int = 1
                .mapInArrow(lambda batches: _item_windows(batches, size), WINDOWS)
                .groupBy("length", "hash", "words").agg(F.collect_set("item").alias("items")))
     spark = docs.sparkSession
-    state = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
-                        F.lit(None).cast("binary").alias("hits"), F.array().cast("array<string>").alias("items"))
+    added = ["n_words", "n_hit", "items", *["clean_text"] * clean]
+    state = docs.select(F.struct(*[name for name in keep if name not in added]).alias("row"),
+                        F.col(text_col).cast("string").alias("text"), F.lit(None).cast("binary").alias("hits"),
+                        F.array().cast("array<string>").alias("items"))
+    schema = StructType([state.schema["row"], *STATE.fields])
     parts = max(1, -(-windows.count() // block_windows))
     for part in range(parts):
         chosen = windows if parts == 1 else windows.where(F.pmod(F.xxhash64("hash", "words"), F.lit(parts)) == part)
         shared = spark.sparkContext.broadcast(_blocks(chosen.collect()))
         keep_text = clean or part < parts - 1
         state = state.mapInArrow(
-            lambda batches, shared=shared, keep_text=keep_text: _scan(batches, shared.value, keep_text), STATE)
+            lambda batches, shared=shared, keep_text=keep_text: _scan(batches, shared.value, keep_text), schema)
     if clean:
-        state = state.mapInArrow(_cleaned, STATE)
-    return state.select(F.col("id").alias(id_col), "n_words", "n_hit", "items",
-                        *[F.col("text").alias("clean_text")] * clean)
+        state = state.mapInArrow(_cleaned, schema)
+    return state.withColumnRenamed("text", "clean_text").select("row.*", *added)

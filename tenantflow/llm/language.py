@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenantflow.llm.words import CHUNK_BYTES
 
@@ -71,13 +72,13 @@ def ngram_presence(texts: list[str]) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, rows: int) -> list[tuple[str, str]]:
-    """About ``rows`` texts of each language, chosen by the hash of the text."""
+    """About ``rows`` different texts of each language, chosen by their hash."""
     sizes = labelled.groupBy("lang").count().collect()
     share = F.lit(0.0)
     for size in sizes:
         share = F.when(F.col("lang") == size["lang"], min(1.0, rows / size["count"])).otherwise(share)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    return [(row.lang, row.text) for row in labelled.where(draw < share).select("lang", "text").toLocalIterator()]
+    return [(row.lang, row.text) for row in labelled.where(draw < share).select("lang", "text").distinct().toLocalIterator()]
 
 
 def fit(labelled: DataFrame, *, sample: int = 600, landmarks: int = 192, ridge: float = 1e-3, text_col: str = "text",
@@ -139,7 +140,6 @@ def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text", k
     names = [name for name in (keep or docs.columns) if name not in ("lang_pred", "lang_score")]
     rows = docs.select(*names, F.col(text_col).alias("text to judge"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    fields = rows.drop("text to judge").schema
-    schema = rows.schema.add("lang_pred", "string").add("lang_score", "double")
-    judged = rows.mapInArrow(lambda batches: _predict(batches, shared.value, len(fields)), schema)
+    schema = StructType([*rows.schema.fields]).add("lang_pred", "string").add("lang_score", "double")
+    judged = rows.mapInArrow(lambda batches: _predict(batches, shared.value, len(names)), schema)
     return judged.drop("text to judge")

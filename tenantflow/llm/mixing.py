@@ -48,7 +48,7 @@ def source_targets(sizes: DataFrame, *, weights: tuple[int, ...] = (1, 2, 3), mo
     left = F.sum("source_size").over(everyone) - F.coalesce(F.sum("cap").over(before), F.lit(0))
     rates = shares.withColumn("rate", left / F.sum("weight").over(onward))
     # Rates rise while sources stop at their cap; the first that doesn't sets the common one.
-    common = F.min(F.when(F.col("rate") <= F.col("fill"), F.col("rate"))).over(everyone)
+    common = F.first(F.when(F.col("rate") <= F.col("fill"), F.col("rate")), ignorenulls=True).over(everyone)
     target = F.least(F.col("cap").cast("double"), F.coalesce(common, F.lit(0.0)) * F.col("weight"))
     return rates.select("source", "source_size", target.alias("target"))
 
@@ -72,19 +72,19 @@ def mix(docs: DataFrame, *, weights: tuple[int, ...] = (1, 2, 3), most_epochs: i
 
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(sources.select("source", "source_size"), weights=weights, most_epochs=most_epochs)
-    bins = sources.select("source", F.ceil(F.col("rows") / bin_rows).alias("bins"))
-    plan = targets.join(bins, targets["source"].eqNullSafe(bins["source"])).drop(bins["source"])
+    bins = sources.select(F.col("source").alias("binned"), F.ceil(F.col("rows") / bin_rows).alias("bins"))
+    plan = targets.withColumnRenamed("source", "planned").join(bins, F.col("planned").eqNullSafe(F.col("binned")))
 
     place = F.shiftrightunsigned("key", 33) / float(1 << 31)
-    dealt = sized.join(plan, sized["source"].eqNullSafe(plan["source"])).drop(plan["source"]).withColumn(
-        "bin", F.floor(place * F.col("bins")))
+    dealt = sized.join(plan, F.col("source").eqNullSafe(F.col("planned"))).withColumn("bin", F.floor(place * F.col("bins")))
     totals = dealt.groupBy("source", "bin").agg(F.sum("size").alias("held"))
     earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("source", "bin", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("offset"))
+    offsets = totals.select(F.col("source").alias("summed"), F.col("bin").alias("summed_bin"),
+                            F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("offset"))
 
-    same = dealt["source"].eqNullSafe(offsets["source"]) & (dealt["bin"] == offsets["bin"])
+    same = F.col("source").eqNullSafe(F.col("summed")) & (F.col("bin") == F.col("summed_bin"))
     within = Window.partitionBy("source", "bin").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, -1)
-    running = dealt.join(offsets, same).drop(offsets["source"], offsets["bin"]).withColumn(
+    running = dealt.join(offsets, same).withColumn(
         "before", F.col("offset") + F.coalesce(F.sum("size").over(within), F.lit(0)))
 
     budget = F.floor("target")

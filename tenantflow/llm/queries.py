@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantflow.llm import language, near_duplicates
 from tenantflow.llm.decontamination import find_benchmark_words
+from tenantflow.llm.mixing import mix
 from tenantflow.llm.token_files import read_tokens, write_tokens
 from tenantflow.session import work_dir
 from tenantflow.sources.tables import read_table
@@ -19,6 +21,11 @@ from tenantflow.sources.tables import read_table
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 
 
+def bucket_of(column: str, buckets: int) -> Column:
+    """A fixed split of rows: the crc32 of the value as text, modulo ``buckets``."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % buckets
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Token files of ``docs``, read back: each document's place, length and checksum."""
     path = f"{work_dir(spark, 'tokens')}/data"
@@ -31,6 +38,25 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     return encode_documents(spark, read_table(spark, root, "documents"))
 
 
+def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of each document and the number of links its text has."""
+    found = near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
+    return found.select("doc_id", "group_id", "n_links", F.col("first").alias("kept"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    return mix(read_table(spark, root, "documents"), keep=["doc_id"])
+
+
+def language_id(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is held out from fitting."""
+    docs = read_table(spark, root, "documents").withColumn("held_out", bucket_of("doc_id", 4) == 2)
+    model = language.fit(docs.where(~F.coalesce("held_out", F.lit(False))))
+    found = language.identify(docs, model, keep=["doc_id", "held_out"])
+    return found.withColumnRenamed("lang_score", "score")
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document occur in benchmark passages, and of which items."""
     found = find_benchmark_words(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

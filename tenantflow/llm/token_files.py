@@ -26,6 +26,9 @@ SEGMENT_IDS = 1 << 18
 #: Words whose ids a Python worker remembers.
 MEMO_WORDS = 600_000
 
+#: Letters before this one are Latin; each is lower-cased and spelled by itself.
+AFTER_LATIN = "\u0250"
+
 #: Stands between words that are encoded together.
 BAR = "|"
 
@@ -33,13 +36,26 @@ SEGMENTS = "shard int, segment int, first_id long, n_ids long, doc_ids array<lon
 DOCUMENTS = "shard int, doc_id long, place long, n_tokens long, ids binary"
 
 
+class _Letters(dict):
+    """How a tokenizer spells a letter for its model, asked once for each letter."""
+
+    def __init__(self, tokenizer) -> None:
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        normal = self.tokenizer.normalizer.normalize_str(chr(code))
+        self[code] = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        return self[code]
+
+
 @cache
 def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     """A function from a whole text to its ids as little-endian uint32.
 
     For tokenizers that lower-case, drop blanks and part letters from
     punctuation. Words recur, so their ids are remembered and each text is put
-    together from them; a word of plain letters goes straight to the
+    together from them; a word of Latin letters goes straight to the
     tokenizer's model. The memory outlives a task: later ones on the same
     Python worker start with it.
     """
@@ -48,7 +64,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     bar = tokenizer.encode(BAR, add_special_tokens=False).ids
-    model = tokenizer.model
+    model, letters = tokenizer.model, _Letters(tokenizer)
     memo: dict[str, bytes] = {"": b""}
 
     def ids_of(text: str) -> np.ndarray:
@@ -58,8 +74,8 @@ def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
         """Encode new words: most in one call, with bars between them."""
         plain = []
         for word in words:
-            if word.isascii() and word.isalpha():
-                memo[word] = np.array([token.id for token in model.tokenize(word)], dtype="<u4").tobytes()
+            if word.isalpha() and max(word) < AFTER_LATIN:
+                memo[word] = np.array([token.id for token in model.tokenize(word.translate(letters))], dtype="<u4").tobytes()
             elif BAR not in word:
                 plain.append(word)
         ids = ids_of(f" {BAR} ".join(plain))
@@ -85,7 +101,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
             parts = {}
             for word in new:
                 core = word.rstrip(".,")
-                if core[-1:].isalnum() and word.isascii() and (core != word or core != core.lower()):
+                if core[-1:].isalnum() and (core != word or core != core.lower()) and max(core) < AFTER_LATIN:
                     parts[word] = core.lower(), word[len(core):]
             unseen = {part for pair in parts.values() for part in pair} | {word for word in new if word not in parts}
             look_up([word for word in unseen if word not in memo])
