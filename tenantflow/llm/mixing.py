@@ -19,7 +19,7 @@ from tenantflow.llm.storage import stored
 BLANKS = r"\x20\x09-\x0D"
 
 #: About so many documents share a bin.
-BIN_ROWS = 20_000
+BIN_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:

@@ -238,8 +238,11 @@ def near_duplicate_groups(docs: DataFrame, *, least: float = 0.8, id_col: str =
     texts = known.groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
     pairs = stored(candidate_pairs(texts.where("sketch is not null")), "near")
 
-    wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    grams = stored(known.select("digest", "grams").join(wanted, "digest").groupBy("digest").agg(F.first("grams").alias("grams")), "near")
+    # The k-mers of one copy will do; asking for its id too spreads many copies over the partitions.
+    paired = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
+    wanted = texts.join(paired, "digest").select(F.col("digest").alias("wanted"), F.col("id").alias("wanted_id"))
+    one = (F.col("digest") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("wanted_id"))
+    grams = stored(known.join(wanted, one).select("digest", "grams").dropDuplicates(["digest"]), "near")
     links = stored(pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
                    .select("a", "b", "grams_a", "grams_b")
                    .mapInArrow(lambda batches: _verified(batches, least), "a string, b string"), "near")

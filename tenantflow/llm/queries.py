@@ -10,9 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantflow.llm import language, near_duplicates
+from tenantflow.llm import language, near_duplicates, quality
 from tenantflow.llm.decontamination import find_benchmark_words
 from tenantflow.llm.mixing import mix
+from tenantflow.llm.repeated_spans import without_repeats
 from tenantflow.llm.token_files import read_tokens, write_tokens
 from tenantflow.session import work_dir
 from tenantflow.sources.tables import read_table
@@ -63,3 +64,17 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def host_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every document by quality rules and by how its host's documents fare."""
+    judged = quality.judge(read_table(spark, root, "documents"), keep=["doc_id"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "host_rate")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier in the corpus."""
+    left = without_repeats(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
