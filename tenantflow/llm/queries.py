@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantflow.llm import language, near_duplicates, quality
+from tenantflow.llm import language, near_duplicates, quality, secret_scan, toxicity, warc
 from tenantflow.llm.decontamination import find_benchmark_words
 from tenantflow.llm.mixing import mix
 from tenantflow.llm.repeated_spans import without_repeats
@@ -78,3 +78,36 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     left = without_repeats(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives, equal ones as revisits, and report what the archives hold."""
+    warc.register(spark)
+    path = f"{work_dir(spark, 'warc')}/data"
+    pages = read_table(spark, root, "pages")
+    warc.with_revisits(pages).write.format("warc").mode("append").save(path)
+    page_of = lambda column: F.regexp_extract(column, r"urn:page:(-?\d+)", 1).try_cast("long")
+    return spark.read.format("warc").load(path).select(
+        page_of("record_id").alias("page_id"), "payload_bytes",
+        F.when(F.col("record_type") == "response", F.sha2("payload", 256))
+        .otherwise(F.regexp_replace("payload_digest", "^sha256:", "")).alias("payload_digest"),
+        "record_type", page_of("refers_to").alias("refers_to"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for toxicity; a third of the documents is held out from fitting."""
+    docs = read_table(spark, root, "documents").withColumn("held_out", bucket_of("doc_id", 3) == 1)
+    labels = read_table(spark, root, "labels").where("toxic is not null").select("doc_id", "toxic")
+    model = toxicity.fit(docs.where(~F.coalesce("held_out", F.lit(False))).join(labels, "doc_id"))
+    scored = toxicity.score(docs, model, keep=["doc_id", "held_out"])
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds secrets, in known forms and by their randomness."""
+    found = secret_scan.scan(read_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(
+        ":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))

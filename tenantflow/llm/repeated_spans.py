@@ -113,7 +113,9 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """
     paths = texts.mapInArrow(lambda batches: _paths(batches, window), PATHS)
     shared = paths.groupBy("anchor").agg(F.count("*").alias("met"), (F.min("path") != F.max("path")).alias("branches"))
-    met = stored(paths.join(shared.where("met > 1").drop("met"), "anchor"), "paths")
+    # Written first, so that the join shuffles by itself and Spark can split an anchor that very many paths share.
+    shared = stored(shared.where("met > 1").drop("met"), "paths")
+    met = stored(paths.join(shared, "anchor"), "paths")
 
     where = F.struct("id", "key", "place")
     firsts = stored(met.groupBy("anchor", "path").agg(
