@@ -20,9 +20,15 @@ _NUMERIC = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parsed_body(body: str | Column) -> Column:
-    """The body as a VARIANT; NULL when it is not valid JSON."""
+    """The body as a VARIANT; NULL when it is not one whole JSON value.
+
+    The parser stops at the end of the first value. Text behind it can't stand
+    inside an array or an object as well, so the body must parse there too.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    whole = (F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"x":'), b, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(b))
 
 
 def is_object(v: Column) -> Column:

@@ -115,7 +115,7 @@ def active_tenants(registry: DataFrame) -> DataFrame:
     ranked = ordered_rank(active, "TenantId")
     if ranked.isEmpty():
         raise ValueError("the registry has no active tenant")
-    return ranked.select("rank", "TenantId", "WarehouseName")
+    return ranked.select("rank", "TenantId", "WarehouseName").orderBy("rank")
 
 
 def config_lookup(config: DataFrame, env: str) -> DataFrame:

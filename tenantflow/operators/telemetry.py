@@ -124,11 +124,11 @@ def log_sla_report(events: DataFrame, limit_seconds: float = SLA_LIMIT_SECONDS)
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("run_id").alias("runs"),
         (F.count_if(F.col("status") == SUCCESS) / F.count(F.lit(1))).alias("success_rate"),
-        F.percentile(d, 0.5).alias("p50"),
-        F.percentile(d, 0.95).alias("p95"),
+        F.percentile(d, [0.5, 0.95]).alias("percentiles"),
         F.max(d).alias("max_duration"),
         F.count_if(d > limit_seconds).alias("over_limit"),
-    )
+    ).select("tenant_id", "day", "events", "runs", "success_rate", F.get("percentiles", F.lit(0)).alias("p50"),
+             F.get("percentiles", F.lit(1)).alias("p95"), "max_duration", "over_limit")
 
 
 def log_failure_report(events: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import warnings
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tenantflow.schemas import BRONZE_ORDERS, DAY, ORDER_FIELDS, SILVER_ORDERS,
 from tenantflow.session import work_dir
 from tenantflow.sources import bronze as landing
 from tenantflow.sources.logs import log_json_sink
-from tenantflow.sources.silver import read_silver, silver_schema_merge, write_slices
+from tenantflow.sources.silver import path_exists, read_silver, silver_schema_merge, write_slices
 from tenantflow.sources.tables import read_table
 
 FIRST_DAY, LAST_DAY = date(2026, 5, 1), date(2026, 5, 28)
@@ -108,13 +109,13 @@ def load_table(spark: SparkSession, bronze: DataFrame, path: str, *, table_name:
     except Exception as err:
         failed = bronze.select(TENANT, F.to_date(DAY, "yyyyMMdd").alias(DAY)).distinct()
         try:
-            _log_loads(spark, failed, table_name, source, run_id, time.monotonic() - started, False, str(err)[:500], log_path)
+            _log_loads(spark, failed, table_name, source, run_id, time.monotonic() - started, False, str(err), log_path)
         finally:
             raise err
     try:
         _log_loads(spark, slices, table_name, source, run_id, time.monotonic() - started, True, None, log_path)
-    except Exception:
-        pass
+    except Exception as err:
+        warnings.warn(f"the load of {table_name} succeeded but could not be logged: {err}", stacklevel=2)
     return slices
 
 
@@ -142,11 +143,8 @@ def bronze_to_silver_products(spark: SparkSession, root: str, now: datetime | No
 
 
 def _table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    try:
-        read_table(spark, root, name).schema
-        return True
-    except Exception:
-        return False
+    """Whether any drop has landed; a table that is there but can't be read is an error, not an absence."""
+    return path_exists(spark, f"{root}/{name}.parquet")
 
 
 def bronze_to_silver(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,9 +63,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint root for one job's tables."""
+    """The path of a fresh folder under the shared checkpoint root; whoever writes there creates it."""
     root = ensure_checkpoint_dir(spark)
-    path = f"{root.rstrip('/')}/tenantflow-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/tenantflow-work/{name}-{uuid.uuid4().hex[:12]}"

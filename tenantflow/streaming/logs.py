@@ -35,7 +35,9 @@ def _events(blobs: DataFrame, lateness: str) -> DataFrame:
     good = parse_blobs(blobs).where(F.col("ok") & F.col("event_id").isNotNull())
     return (
         good.select(*EVENT_COLUMNS, "written_at")
-        .withWatermark("event_time", lateness)
+        # An event dated in the future, or not at all, goes by when it landed, so it can't make later ones late.
+        .withColumn("seen_at", F.least("event_time", "written_at"))
+        .withWatermark("seen_at", lateness)
         .dropDuplicatesWithinWatermark(["event_id"])
     )
 

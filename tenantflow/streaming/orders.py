@@ -1,9 +1,10 @@
 """Order drops as they arrive: Silver slices and running data quality counts.
 
-The source is a folder of landed drops (Parquet, one file per tenant and
-day, as a drop arrives whole). The stream's checkpoint records which files
-were loaded; each micro-batch replaces the slices it carries, so a drop that
-arrives again replaces its slice instead of adding to it.
+The source is a folder of landed drops in Parquet; ``delivery`` tells apart
+the times that a tenant's day was delivered, the newest having the greatest
+value. The stream says which slices have new files. Each of these is then
+loaded whole from all files of its newest delivery, so neither a drop that is
+spread over several micro-batches nor a corrected one loses or doubles rows.
 """
 
 from __future__ import annotations
@@ -22,18 +23,30 @@ from tenantflow.sources.silver import read_silver, write_slices
 #: Allowed order statuses for the streaming counts.
 ORDER_STATUSES = "O, F, P"
 
+#: Landed drops: the order columns and the delivery they came with.
+DELIVERY = "delivery"
+LANDED_ORDERS = StructType([*BRONZE_ORDERS.fields]).add(DELIVERY, "string")
 
-def drop_stream(spark: SparkSession, source: str, schema: StructType = BRONZE_ORDERS, files_per_batch: int = 256) -> DataFrame:
+
+def drop_stream(spark: SparkSession, source: str, schema: StructType = LANDED_ORDERS, files_per_batch: int = 256) -> DataFrame:
     """Stream order drops landing under ``source``."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
+def newest_drops(batch: DataFrame, source: str) -> DataFrame:
+    """All rows of the newest delivery of each slice that ``batch`` touches."""
+    landed = batch.sparkSession.read.schema(LANDED_ORDERS).parquet(source)
+    touched = batch.select(TENANT, DAY).distinct()
+    newest = landed.join(touched, [TENANT, DAY]).groupBy(TENANT, DAY).agg(F.max(DELIVERY).alias(DELIVERY))
+    return landed.join(newest, [TENANT, DAY, DELIVERY], "left_semi").select(*BRONZE_ORDERS.fieldNames())
+
+
 def load_orders_stream(spark: SparkSession, source: str, silver: str, checkpoint: str, *, files_per_batch: int = 256) -> None:
     """Load every landed drop into its Silver slice, then stop (restartable)."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
         now = datetime.now(timezone.utc)
-        write_slices(to_silver(batch.select(*BRONZE_ORDERS.fieldNames()), now), silver)
+        write_slices(to_silver(newest_drops(batch, source), now), silver)
 
     q = (
         drop_stream(spark, source, files_per_batch=files_per_batch).writeStream.foreachBatch(load)
@@ -57,7 +70,7 @@ def dq_count_stream(spark: SparkSession, source: str, target: str, checkpoint: s
     items = allowed_items(ORDER_STATUSES, BRONZE_ORDERS["status"].dataType)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        rows = to_silver(batch.select(*BRONZE_ORDERS.fieldNames()))
+        rows = to_silver(newest_drops(batch, source))
         per_slice = rows.groupBy(TENANT, DAY).agg(
             F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
             F.count_if(not_allowed(F.col("status"), items)).alias("bad_status"),
