@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenantflow.llm import language
 from tenantflow.llm.decontamination import find_benchmark_words
-from tenantflow.llm.mixing import mix, taken_documents
+from tenantflow.llm.mixing import mixed_documents
 from tenantflow.llm.near_duplicates import without_near_duplicates
 from tenantflow.llm.queries import encode_documents
 from tenantflow.llm.storage import stored
@@ -40,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each source's share of words, repeating small sources."""
-    return taken_documents(mix(docs)).select(docs.columns)
+    return mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

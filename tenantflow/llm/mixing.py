@@ -95,16 +95,28 @@ def mix(docs: DataFrame, *, weights: tuple[int, ...] = (1, 2, 3), most_epochs: i
                           (epochs * F.col("size") + partial).cast("long").alias("taken"))
 
 
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The documents that ``mix`` takes, as often as it takes them, with the columns of ``docs``.
+
+    Only a hash of each row goes through the mixing; the texts are shuffled
+    once, to meet the decisions on them. Equal rows share a hash and are told
+    apart by having one decision each.
+    """
+    keyed = docs.withColumn("row key", F.xxhash64(*docs.columns))
+    decided = mix(keyed, keep=["row key"], **options).select("row key", F.struct("size", "taken").alias("decision"))
+    return taken_documents(keyed.dropDuplicates(["row key"]).join(decided, "row key")).select(docs.columns)
+
+
 def taken_documents(mixed: DataFrame, *, text_col: str = "text") -> DataFrame:
     """The documents of a mix, repeated as often as taken; the last copy ends where the budget does.
 
     Documents without words take nothing from a budget and are kept once.
+    ``decision`` holds the ``size`` and ``taken`` of ``mix``.
     """
-    words = F.col("size")
-    copies = F.when(words == 0, 1).otherwise(F.ceil(F.col("taken") / words)).cast("int")
-    rows = mixed.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-    length = F.least(words, F.col("taken") - (F.col("copy") - 1) * words)
+    words, taken = F.col("decision.size"), F.col("decision.taken")
+    copies = F.when(words == 0, 1).otherwise(F.ceil(taken / words)).cast("int")
+    rows = mixed.where(copies > 0).withColumn("copy of row", F.explode(F.sequence(F.lit(1), copies)))
+    length = F.least(words, taken - (F.col("copy of row") - 1) * words)
     pieces = F.split(text_col, f"(?<=[^{BLANKS}])(?=[{BLANKS}])")
     cut = F.when(length < words, F.array_join(F.slice(pieces, 1, F.greatest(length, F.lit(1)).cast("int")), ""))
-    return rows.withColumn(text_col, F.coalesce(cut, F.col(text_col))).drop(
-        "size", "source_size", "target", "taken", "copy")
+    return rows.withColumn(text_col, F.coalesce(cut, F.col(text_col)))

@@ -81,6 +81,7 @@ def spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _triples(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each pair of gaps: the triple at every place, whether it is of letters only, and its worth."""
+    words = words.astype(np.int32, copy=False)
     for one, two, worth in _STEPS:
         width = words.shape[1] - one - two
         a, b, c = words[:, :width], words[:, one : one + width], words[:, one + two :]
@@ -141,7 +142,7 @@ def _fit_machine(positive: np.ndarray, seen: np.ndarray, negative: np.ndarray, m
     useful = values > 1e-4 * values.max()
     fold = table.T @ (vectors[:, useful] / np.sqrt(values[useful]))
     words = np.concatenate([positive, negative])
-    features = np.concatenate([triple_table(rows) @ fold for rows in np.array_split(words, len(words) // 500 + 1)])
+    features = np.concatenate([triple_table(rows) @ fold for rows in np.array_split(words, len(words) // 200 + 1)])
     features = np.concatenate([features, np.ones((len(features), 1))], axis=1)
     label = np.repeat([1.0, -1.0], [len(positive), len(negative)])
     cost = 10_000 * np.concatenate([seen / seen.sum(), (met + met.mean()) / met.sum()])
@@ -163,17 +164,20 @@ def fit_texts(toxic: list[str], clean: list[str], *, landmarks: int = 200, negat
         return silent
     parts = [(label, part) for label, texts in ((1, toxic), (0, clean))
              for part in word_chunks(pa.array(texts, pa.string()), BLANK_SEPARATED, FOLD_CASE) if len(part.starts)]
-    spelled, labels, texts = [], [], []
-    for label, part in parts:
+    spelled, places, texts, before = [], [], [], 0
+    for label, part in parts:  # each text is in one part, so repeats can go part by part
         starts, ends, owner = word_places(part)
-        spelled.append(spell(part.data, starts, ends).astype(np.uint8))
-        labels.append(np.full(len(starts), label))
-        texts.append(owner + part.first + label * len(clean))
+        own, same = np.unique(spell(part.data, starts, ends).astype(np.uint8).view(f"V{REACH + 1}").ravel(), return_inverse=True)
+        pair = np.unique(same * part.texts + owner)
+        spelled.append(own)
+        places.append(pair // part.texts + before)
+        texts.append(pair % part.texts + part.first + label * len(clean))
+        before += len(own)
     if not spelled:
         return silent
-    words, same = np.unique(np.concatenate(spelled).view(f"V{REACH + 1}").ravel(), return_inverse=True)
-    words = words.view(np.uint8).reshape(-1, REACH + 1).astype(np.int32)
-    pairs = np.unique(np.stack([same, np.concatenate(texts)], axis=1), axis=0)
+    words, same = np.unique(np.concatenate(spelled), return_inverse=True)
+    words = words.view(np.uint8).reshape(-1, REACH + 1)
+    pairs = np.stack([same[np.concatenate(places)], np.concatenate(texts)], axis=1)
     is_toxic = pairs[:, 1] >= len(clean)
     in_toxic, in_clean = (np.bincount(pairs[own, 0], minlength=len(words)) for own in (is_toxic, ~is_toxic))
     chance = len(toxic) / (len(toxic) + len(clean))
