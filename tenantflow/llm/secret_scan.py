@@ -62,18 +62,22 @@ def _pair(token: Column, at: Column) -> Column:
 def log_ratios(samples: DataFrame) -> list[float]:
     """For each pair of characters, how much likelier the second is after the first in random strings.
 
-    ``samples`` has ``token`` and ``random``. Counts start at one, so a class
-    without samples finds all characters equally likely.
+    ``samples`` has ``token`` and ``random``. Rare pairs lean on how common the
+    second character is; a class without samples finds all equally likely.
     """
     size = len(ALPHABET)
     pairs = samples.where(F.length("token") > 1).select("random", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("token") - 1), lambda at: _pair(F.col("token"), at))).alias("pair"))
-    counts = {True: [1] * size**2, False: [1] * size**2}
+    counts = {True: [0] * size**2, False: [0] * size**2}
     for row in pairs.groupBy("random", "pair").count().collect():  # one row for each pair and class at most
         counts[row["random"]][row["pair"]] += row["count"]
-    rows = {label: [sum(own[i * size : (i + 1) * size]) for i in range(size)] for label, own in counts.items()}
-    return [math.log(counts[True][pair] / rows[True][pair // size]) - math.log(counts[False][pair] / rows[False][pair // size])
-            for pair in range(size**2)]
+
+    def logs(own: list[int]) -> list[float]:
+        after, total = [sum(own[second::size]) + 1 for second in range(size)], sum(own) + size
+        first = [sum(own[i * size : (i + 1) * size]) for i in range(size)]
+        return [math.log((own[pair] + size * after[pair % size] / total) / (first[pair // size] + size)) for pair in range(size**2)]
+
+    return [random - ordinary for random, ordinary in zip(logs(counts[True]), logs(counts[False]), strict=True)]
 
 
 def scan(docs: DataFrame, *, margin: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
