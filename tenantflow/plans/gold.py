@@ -165,14 +165,23 @@ def silver_to_gold_products(spark: SparkSession, root: str, as_of: date = RUN_DA
     """Stage each tenant's Silver products and merge them into its product dimension.
 
     Staging keeps the newest row per (tenant, product) including a NULL-id
-    group, so a tenant sending NULL ids is refused as a whole. The refused
-    tenants are written next to the dimension; the dimension is returned.
+    group, so a tenant sending NULL ids is refused as a whole. A tenant that
+    is not in the registry has no dimension to merge into and keeps its rows.
+    Staging and the tenants left out, with the reason, are written next to the
+    dimension; the dimension is returned.
     """
+    registered = table(spark, root, "tenant_info").select(F.col("TenantId").alias(TENANT)).distinct()
     spec = spec_from_mapping(table(spark, root, "column_mapping"), PRODUCTS_TARGET)
     rows = project_columns(silver_products(spark, root), spec)
-    staged = latest_per_key(rows, [TENANT, *spec.keys], [DAY, *_tie_order(spec)], drop_null_keys=False)
-    nxt, refused = scd.scd_merge_checked(gold_products(spark, root), staged, spec, as_of)
+    latest = latest_per_key(rows, [TENANT, *spec.keys], [DAY, *_tie_order(spec)], drop_null_keys=False)
     out = work_dir(spark, "gold_dim_products")
+    latest.hint("rebalance", TENANT).write.partitionBy(TENANT).parquet(f"{out}/staging")
+    staging = spark.read.schema(latest.schema).parquet(f"{out}/staging").select(*latest.columns)
+    staged = staging.join(registered, TENANT, "left_semi")
+    unknown = staging.join(registered, TENANT, "left_anti").select(TENANT).distinct()
+    nxt, broken = scd.scd_merge_checked(gold_products(spark, root), staged, spec, as_of)
+    refused = broken.withColumn("reason", F.lit("breaks a Gold limit")).unionByName(
+        unknown.withColumn("reason", F.lit("not in the registry")))
     version = write_dimension(nxt.select(*GOLD_PRODUCTS.fieldNames()), out)
     refused.write.mode("overwrite").parquet(f"{out}/refused_tenants")
     return read_dimension(spark, version, GOLD_PRODUCTS)

@@ -53,9 +53,9 @@ def tenant_daily_run(
         return rows.where(F.col(DAY) == f"{day:%Y%m%d}") if day else rows
 
     load_table(spark, drops(bronze_orders(spark, root)), f"{out}/silver_orders", table_name="orders",
-               source="orders", now=run_now, run_id=run_id, log_path=log)
+               source="orders", now=run_now, run_id=run_id, log_path=log, tenant=tenant)
     load_table(spark, drops(bronze_products(spark, root)), f"{out}/silver_products", table_name="products",
-               source="products", now=run_now, run_id=run_id, log_path=log)
+               source="products", now=run_now, run_id=run_id, log_path=log, tenant=tenant)
     orders = read_silver(spark, f"{out}/silver_orders")
     products = read_silver(spark, f"{out}/silver_products")
 

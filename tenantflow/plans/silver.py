@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenantflow.functions.columns import utc_date, utc_day_start
+from tenantflow.functions.columns import parse_day, utc_date, utc_day_start
 from tenantflow.operators import silver as s
 from tenantflow.operators import telemetry as t
 from tenantflow.operators.mapping import flag
@@ -79,43 +79,40 @@ def _load_table(spark: SparkSession, bronze: DataFrame, path: str, now: datetime
     return written.groupBy(TENANT, DAY).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def _log_loads(spark: SparkSession, slices: DataFrame, table_name: str, source: str, run_id: str,
-               seconds: float, ok: bool, error: str | None, log_path: str) -> None:
-    outcomes = slices.select(
-        TENANT, F.date_format(DAY, "yyyyMMdd").alias(DAY), F.lit(run_id).alias("run_id"),
+def _log_load(spark: SparkSession, table_name: str, source: str, run_id: str, tenant: str | None,
+              seconds: float, error: str | None, log_path: str) -> None:
+    outcome = spark.range(1).select(
+        F.lit(tenant).cast("string").alias(TENANT), F.lit(None).cast("string").alias(DAY), F.lit(run_id).alias("run_id"),
         F.lit(source).alias("source_table"), F.lit(table_name).alias("target_table"),
-        F.lit(None).cast("string").alias("warehouse_id"), F.lit(ok).alias("ok"), F.lit(error).cast("string").alias("error"),
-        F.lit(seconds).alias("duration_seconds"),
+        F.lit(None).cast("string").alias("warehouse_id"), F.lit(error is None).alias("ok"),
+        F.lit(error).cast("string").alias("error"), F.lit(seconds).alias("duration_seconds"),
     )
-    ev = t.load_events(outcomes)
-    stamped = ev.select(
-        F.sha2(F.concat_ws("|", "run_id", TENANT, DAY, F.lit(table_name)), 256).alias("event_id"),
+    stamped = t.load_events(outcome).select(
+        F.sha2(F.concat_ws("|", "run_id", F.lit(table_name)), 256).alias("event_id"),
         "run_id", TENANT, "event_type", "component", "details", "status", "message", "duration_seconds",
         F.current_timestamp().alias("event_time"),
     )
-    log_json_sink(spark, stamped, log_path)
+    try:
+        log_json_sink(spark, stamped, log_path)
+    except Exception as err:
+        warnings.warn(f"the load of {table_name} could not be logged: {err}", stacklevel=3)
 
 
 def load_table(spark: SparkSession, bronze: DataFrame, path: str, *, table_name: str, source: str,
-               now: datetime, run_id: str, log_path: str) -> DataFrame:
-    """Load one Bronze table into its Silver table and log one event per slice.
+               now: datetime, run_id: str, log_path: str, tenant: str | None = None) -> DataFrame:
+    """Load one Bronze table into its Silver table and log one event for the load.
 
-    A failure is logged as FAILED for every slice of the load and re-raised;
-    logging never changes a load's outcome.
+    Returns the slices written with their row counts. A failure is logged as
+    FAILED and re-raised; logging never changes a load's outcome. ``tenant``
+    is set on the event when the load covers one tenant only.
     """
     started = time.monotonic()
     try:
         slices = _load_table(spark, bronze, path, now).checkpoint()
     except Exception as err:
-        failed = bronze.select(TENANT, F.to_date(DAY, "yyyyMMdd").alias(DAY)).distinct()
-        try:
-            _log_loads(spark, failed, table_name, source, run_id, time.monotonic() - started, False, str(err), log_path)
-        finally:
-            raise err
-    try:
-        _log_loads(spark, slices, table_name, source, run_id, time.monotonic() - started, True, None, log_path)
-    except Exception as err:
-        warnings.warn(f"the load of {table_name} succeeded but could not be logged: {err}", stacklevel=2)
+        _log_load(spark, table_name, source, run_id, tenant, time.monotonic() - started, str(err), log_path)
+        raise
+    _log_load(spark, table_name, source, run_id, tenant, time.monotonic() - started, None, log_path)
     return slices
 
 
@@ -178,53 +175,38 @@ def bronze_to_silver(spark: SparkSession, root: str, now: datetime | None = None
     return result
 
 
-def backfill(
-    spark: SparkSession,
-    bronze: DataFrame,
-    path: str,
-    days: list[date],
-    now: datetime,
-    *,
-    max_days: int | None = None,
-) -> list[date]:
-    """Load ``days`` into the Silver table at ``path``, resuming after a stop.
-
-    Finished days are recorded in ``<path>/_backfill_done``; a restart skips
-    them. Each day replaces its slices as a whole, so a day interrupted
-    between its write and its record is simply loaded again. Returns the
-    days loaded by this call.
+#: Days that a backfill loads and records together.
+DAYS_PER_COMMIT = 7
+
+
+def backfill(spark: SparkSession, bronze: DataFrame, path: str, days: list[date], now: datetime, *, job: str) -> list[date]:
+    """Load ``days`` into the Silver table at ``path``, resuming ``job`` after a stop.
+
+    Finished days are recorded per job, so a restart under the same name skips
+    them and a new job loads every day again, as corrected drops need. Slices
+    are replaced as a whole: days interrupted between their write and their
+    record are simply loaded again. Returns the days loaded by this call.
     """
-    progress = f"{path}/_backfill_done"
-    try:
-        done = {r[0] for r in spark.read.parquet(progress).select("day").collect()}
-    except Exception:
-        done = set()
+    progress = f"{path}/_backfill/{job}"
+    record = "day DATE, finished_at TIMESTAMP"
+    done = {r.day for r in spark.read.schema(record).parquet(progress).collect()} if path_exists(spark, progress) else set()
     todo = [d for d in days if d not in done]
-    if max_days is not None:
-        todo = todo[:max_days]
-    for d in todo:
-        rows = s.to_silver(bronze.where(F.col(DAY) == f"{d:%Y%m%d}"), now)
+    for at in range(0, len(todo), DAYS_PER_COMMIT):
+        part = todo[at : at + DAYS_PER_COMMIT]
+        rows = s.to_silver(bronze.where(F.col(DAY).isin([f"{d:%Y%m%d}" for d in part])), now)
         write_slices(silver_schema_merge(spark, rows, path), path)
-        spark.createDataFrame([(d, now)], "day DATE, finished_at TIMESTAMP").write.mode("append").parquet(progress)
+        spark.createDataFrame([(d, now) for d in part], record).write.mode("append").parquet(progress)
     return todo
 
 
 def silver_backfill(spark: SparkSession, root: str, first: date = FIRST_DAY, last: date = LAST_DAY,
-                    now: datetime | None = None, stop_after: int = 10) -> DataFrame:
-    """Backfill the Silver orders for ``first``..``last``, stopping once and resuming.
-
-    The first call stops after ``stop_after`` days, as a cut-off run would;
-    the second resumes and finishes; a third finds nothing to do.
-    """
+                    now: datetime | None = None) -> DataFrame:
+    """Backfill the Silver orders for ``first``..``last``; return the table."""
     from tenantflow.plans.gold import day_range
 
     path = f"{work_dir(spark, 'silver')}/silver_orders"
     run_now = now or now_utc()
-    days = day_range(first, last)
-    bronze = bronze_orders(spark, root)
-    backfill(spark, bronze, path, days, run_now, max_days=stop_after)
-    backfill(spark, bronze, path, days, run_now)
-    backfill(spark, bronze, path, days, run_now)
+    backfill(spark, bronze_orders(spark, root), path, day_range(first, last), run_now, job=f"{run_now:%Y%m%dT%H%M%S}")
     return _silver_read(spark, path, SILVER_ORDERS)
 
 
@@ -245,33 +227,30 @@ INCREMENTAL_CUTOFF = date(2026, 5, 21)
 def incremental_load(spark: SparkSession, root: str, cutoff: date = INCREMENTAL_CUTOFF) -> DataFrame:
     """Orders arriving after ``cutoff`` above each tenant's high-water mark.
 
-    The orders mapping decides the strategy: a tenant-specific mapping
-    overrides the global one, FULL takes every row, INCREMENTAL only rows
-    whose watermark column exceeds the tenant's maximum in the loaded rows.
-    Marks are one row per tenant, small enough to broadcast by size.
+    The orders mapping decides the strategy: a tenant's own mapping overrides
+    the global one, FULL takes every row, INCREMENTAL only rows whose watermark
+    column exceeds the tenant's maximum in the loaded rows. Marks and overrides
+    are one row per tenant and joined as tables.
     """
-    maps = (
-        table(spark, root, "table_mapping").where(flag("is_active") & (F.col("source_table") == "orders"))
-        .select("tenant_id", "load_strategy", "watermark_column").collect()
-    )
-    general = [m for m in maps if m.tenant_id is None]
+    maps = table(spark, root, "table_mapping").where(flag("is_active") & (F.col("source_table") == "orders"))
+    general = maps.where("tenant_id is null").select("load_strategy").collect()
     if len(general) != 1:
         raise ValueError("expected exactly one active global orders mapping")
-    g = general[0]
-    overrides = {m.tenant_id: m.load_strategy for m in maps if m.tenant_id is not None}
-    rows = silver_orders(spark, root)
+    incremental = maps.where("load_strategy = 'INCREMENTAL'")
+    watermarks = [r[0] for r in incremental.select("watermark_column").distinct().collect()]
+    incoming = silver_orders(spark, root).where(F.col(DAY) > F.lit(cutoff))
     cols = ["order_id", TENANT, DAY, "order_ts", "status", "amount"]
-    incoming = rows.where(F.col(DAY) > F.lit(cutoff))
-    if g.load_strategy != "INCREMENTAL":
+    if not watermarks:
         return incoming.select(*cols)
-    wm = g.watermark_column
-    marks = rows.where(F.col(DAY) <= F.lit(cutoff)).groupBy(TENANT).agg(F.max(wm).alias("_mark"))
-    full = [tid for tid, strategy in overrides.items() if strategy == "FULL"]
-    joined = incoming.join(marks, TENANT, "left")
-    keep = F.col("_mark").isNull() | (F.col(wm) > F.col("_mark"))
-    if full:
-        keep = keep | F.col(TENANT).isin(*full)
-    return joined.where(F.coalesce(keep, F.lit(False))).select(*cols)
+    if len(watermarks) > 1:
+        raise ValueError(f"expected one watermark column for orders, found {watermarks}")
+    wm = watermarks[0]
+    # Repeats cannot change a maximum, so the marks come from the raw drops.
+    marks = bronze_orders(spark, root).where(F.col(DAY) <= f"{cutoff:%Y%m%d}").groupBy(TENANT).agg(F.max(wm).alias("_mark"))
+    own = maps.where("tenant_id is not null").groupBy(TENANT).agg(F.max(F.col("load_strategy") == "FULL").alias("_full"))
+    full = F.coalesce(F.col("_full"), F.lit(general[0].load_strategy == "FULL"))
+    keep = full | F.col("_mark").isNull() | (F.col(wm) > F.col("_mark"))
+    return incoming.join(marks, TENANT, "left").join(own, TENANT, "left").where(keep).select(*cols)
 
 
 # -- reports over Silver orders ----------------------------------------------
@@ -280,8 +259,14 @@ ORDER_LATEST = (DAY, "amount", "status")
 
 
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Latest state of each (tenant, order): newest drop, then the largest amount and status."""
-    return s.latest_per_key(silver_orders(spark, root), [TENANT, "order_id"], list(ORDER_LATEST))
+    """Latest state of each (tenant, order): newest drop, then the largest amount and status.
+
+    Exact repeats cannot change the latest row, so the drops are read as they
+    are, without their long notes.
+    """
+    rows = bronze_orders(spark, root).select("order_id", "customer_id", "status", "amount", "currency", "order_ts", TENANT,
+                                             parse_day(DAY).alias(DAY))
+    return s.latest_per_key(rows, [TENANT, "order_id"], list(ORDER_LATEST))
 
 
 def silver_orders_current(spark: SparkSession, root: str) -> DataFrame:
@@ -324,7 +309,7 @@ def silver_load_gaps(spark: SparkSession, root: str, last: date = LAST_DAY) -> D
     drops = bronze_orders(spark, root).select(TENANT, F.to_date(DAY, "yyyyMMdd").alias("day")).distinct()
     firsts = drops.groupBy(TENANT).agg(F.min("day").alias("first"))
     active_firsts = firsts.join(tenants, TENANT, "left_semi")
-    calendar = active_firsts.select(TENANT, F.explode(F.sequence("first", F.lit(last).cast("date"))).alias("day"))
+    calendar = active_firsts.where(F.col("first") <= F.lit(last)).select(TENANT, F.explode(F.sequence("first", F.lit(last).cast("date"))).alias("day"))
     gaps = calendar.join(drops, [TENANT, "day"], "left_anti")
     silent = tenants.join(firsts, TENANT, "left_anti").select(TENANT, F.lit(None).cast("date").alias("day"))
     return gaps.unionByName(silent)
@@ -332,7 +317,8 @@ def silver_load_gaps(spark: SparkSession, root: str, last: date = LAST_DAY) -> D
 
 def silver_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Orders that arrive more than once with differing status or amount."""
-    rows = silver_orders(spark, root).where(F.col("order_id").isNotNull())
+    rows = bronze_orders(spark, root).where(F.col("order_id").isNotNull())
+    rows = rows.select(TENANT, "order_id", "status", "amount", parse_day(DAY).alias(DAY)).distinct()
     return (
         rows.groupBy(TENANT, "order_id")
         .agg(

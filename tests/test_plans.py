@@ -19,5 +19,9 @@ def test_no_python_udfs_in_core_plans(spark, sf0001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
-    text = plan(silver.silver_late_orders(spark, sf0001))
-    assert "notes" not in text.split("ReadSchema:")[1].split("\n")[0]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        schema = plan(silver.silver_orders_current(spark, sf0001)).split("ReadSchema:")[1].split("\n")[0]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "notes" not in schema and "customer_id" in schema and "..." not in schema
