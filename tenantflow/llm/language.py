@@ -115,7 +115,7 @@ def fit(labelled: DataFrame, *, sample: int = 600, landmarks: int = 192, ridge:
     return model
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, text_at: int) -> Iterator[pa.RecordBatch]:
+def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, text_at: int, names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(text_at)
         langs, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
@@ -126,8 +126,8 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, text_at: i
                 shares = model.probabilities(ngram_presence(list(part.values())))
                 for row, share in zip(part, shares, strict=True):
                     langs[row], scores[row] = model.languages[int(share.argmax())], float(share.max())
-        yield pa.record_batch([*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                              names=[*batch.schema.names, "lang_pred", "lang_score"])
+        yield pa.record_batch([*batch.columns[: len(names)], pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                              names=[*names, "lang_pred", "lang_score"])
 
 
 def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -138,8 +138,9 @@ def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text", k
     Columns of ``docs`` that bear the two new names are replaced.
     """
     names = [name for name in (keep or docs.columns) if name not in ("lang_pred", "lang_score")]
-    rows = docs.select(*names, F.col(text_col).alias("text to judge"))
+    # Texts are most of the data: each goes to Python once, and back only if it is kept.
+    text_at = names.index(text_col) if text_col in names else len(names)
+    rows = docs.select(*names) if text_col in names else docs.select(*names, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = StructType([*rows.schema.fields]).add("lang_pred", "string").add("lang_score", "double")
-    judged = rows.mapInArrow(lambda batches: _predict(batches, shared.value, len(names)), schema)
-    return judged.drop("text to judge")
+    schema = StructType(rows.schema.fields[: len(names)]).add("lang_pred", "string").add("lang_score", "double")
+    return rows.mapInArrow(lambda batches: _predict(batches, shared.value, text_at, names), schema)
