@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tenantflow.operators.mapping import flag
-from tenantflow.schemas import TENANT
+from tenantflow.schemas import DAY, TENANT
 
 NOT_NULL, UNIQUE, ALLOWED_VALUES = "NOT_NULL", "UNIQUE", "ALLOWED_VALUES"
 KNOWN_TYPES = (NOT_NULL, UNIQUE, ALLOWED_VALUES)
@@ -157,6 +157,41 @@ def dq_run(
     )
 
 
+def dq_failing_rows(df: DataFrame, rules: Sequence[Row], id_column: str) -> DataFrame:
+    """Each row of ``df`` that breaks a rule, with its ``id_column`` as ``row_id`` and the rules it breaks.
+
+    ``broken`` lists ``RULE_TYPE column`` texts in code-point order. Rules that
+    can't be evaluated (unknown type or column, no list) are passed over.
+    Repeated values come from a grouped count that is joined back, so that a
+    value held by very many rows never has to fit one task.
+    """
+    checks: dict[str, Column] = {}
+    unique: dict[str, str] = {}
+    for r in rules:
+        label = f"{r.rule_type} {r.column_name}"
+        if r.column_name not in df.columns:
+            continue
+        if r.rule_type == NOT_NULL:
+            checks[label] = F.col(r.column_name).isNull()
+        elif r.rule_type == ALLOWED_VALUES and r.rule_value is not None:
+            bad = not_allowed(F.col(r.column_name), allowed_items(r.rule_value, df.schema[r.column_name].dataType))
+            checks[label] = checks[label] | bad if label in checks else bad
+        elif r.rule_type == UNIQUE:
+            unique[label] = r.column_name
+    rows = df.select(
+        TENANT, DAY, F.col(id_column).cast("long").alias("row_id"),
+        *[F.when(check, F.lit(label)).alias(label) for label, check in checks.items()],
+        *[F.col(column).alias(f"value of {label}") for label, column in unique.items()],
+    )
+    for label in unique:
+        repeated = (rows.groupBy(F.col(TENANT).alias("_tenant"), F.col(f"`value of {label}`").alias("_value"))
+                    .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_tenant", "_value", F.lit(label).alias(label)))
+        same = (F.col(TENANT) == F.col("_tenant")) & F.col(f"`value of {label}`").eqNullSafe(F.col("_value"))
+        rows = rows.join(repeated, same, "left").drop("_tenant", "_value")
+    broken = F.concat_ws(", ", *[F.col(f"`{label}`") for label in sorted([*checks, *unique])])
+    return rows.select(TENANT, DAY, "row_id", broken.alias("broken")).where("broken <> ''")
+
+
 def dq_active_rules(rules: DataFrame) -> DataFrame:
     """Per entity: the number of active rules and their sorted ``type:column`` list."""
     active = flag("is_active")

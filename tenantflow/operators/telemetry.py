@@ -6,7 +6,7 @@ functions, so it stays JVM-side; reports are grouped aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantflow.functions.columns import utc_date
@@ -109,6 +109,40 @@ def log_run_summary(events: DataFrame) -> DataFrame:
     )
 
 
+#: Where the details of a load event name its source table.
+SOURCE_IN_DETAILS = "(?s)source: (.*?), target: "
+
+
+def load_incidents(events: DataFrame) -> DataFrame:
+    """Unbroken series of failed loads of a tenant's table, and when each ended.
+
+    An event belongs to the series numbered by the successes before it; the
+    success that ends a series has that number too. Successes are counted
+    within each hour and the hours then added up, so that no task has to order
+    all events of a busy table.
+    """
+    table = ["tenant_id", "source_table"]
+    loads = events.where(
+        (F.col("event_type") == EVENT_TYPE_LOAD) & F.col("status").isin(SUCCESS, FAILED) & F.col("tenant_id").isNotNull()
+        & F.col("event_time").isNotNull() & F.col("details").rlike(SOURCE_IN_DETAILS)
+    ).select("event_id", "tenant_id", F.regexp_extract("details", SOURCE_IN_DETAILS, 1).alias("source_table"), "event_time",
+             "message", (F.col("status") == SUCCESS).alias("ok"), F.date_trunc("hour", "event_time").alias("hour"))
+    earlier_hours = Window.partitionBy(*table).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = loads.groupBy(*table, "hour").agg(F.count_if("ok").alias("n"))
+    hours = hours.select(*table, "hour", F.coalesce(F.sum("n").over(earlier_hours), F.lit(0)).alias("before_hour"))
+    earlier = Window.partitionBy(*table, "hour").orderBy("event_time", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_hour = F.coalesce(F.count_if("ok").over(earlier), F.lit(0))
+    numbered = loads.withColumn("in_hour", in_hour).join(hours, [*table, "hour"])
+    failed = F.when(~F.col("ok"), F.struct("event_time", "event_id", "message"))
+    series = numbered.groupBy(*table, (F.col("before_hour") + F.col("in_hour")).alias("series")).agg(
+        F.min(failed).alias("first"), F.max(failed).alias("last"), F.count(failed).alias("failures"),
+        F.max(F.when(F.col("ok"), F.col("event_time"))).alias("recovered_at"),
+    )
+    return series.where("failures > 0").select(
+        F.col("first.event_id").alias("first_event_id"), *table, F.col("first.event_time").alias("opened_at"), "failures",
+        F.col("last.message").alias("last_message"), "recovered_at")
+
+
 #: Load duration above which a load breaks the service level (seconds).
 SLA_LIMIT_SECONDS = 60.0
 

@@ -36,6 +36,20 @@ def dq_run(spark: SparkSession, root: str, run_id: str | None = None, event_time
     return spark.read.schema(DQ_RESULTS).parquet(path).where(F.col("runId") == run)
 
 
+def dq_failing_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows of active tenants that break active rules, for the tenants to repair."""
+    rules = q.active_rules(table(spark, root, "dq_rules"))
+    tenants = active_tenant_ids(spark, root)
+
+    def failing(entity: str, rows: DataFrame, id_column: str) -> DataFrame:
+        own = [r for r in rules if r.entity_name == entity]
+        found = q.dq_failing_rows(rows.join(tenants, TENANT, "left_semi"), own, id_column)
+        return found.select(F.lit(entity).alias("entity_name"), TENANT, DAY, "row_id", "broken")
+
+    return failing("orders", silver_orders(spark, root), "order_id").unionByName(
+        failing("products", silver_products(spark, root), "product_id"))
+
+
 def dq_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Silver order rows with a NULL ``customer_id``, per tenant."""
     return q.dq_not_null(silver_orders(spark, root), "customer_id")

@@ -55,6 +55,11 @@ def log_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return t.log_run_summary(events(spark, root))
 
 
+def load_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """When each tenant's table began to fail, how often it failed, and when it recovered."""
+    return t.load_incidents(events(spark, root))
+
+
 def log_late_blobs(spark: SparkSession, root: str) -> DataFrame:
     """Blobs landing a day or more after their event day, per landing day."""
     return t.log_late_blobs(log_blobs(spark, root))

@@ -2,6 +2,9 @@
 
 from datetime import datetime
 
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+
 from tenantflow.operators import quality as q
 
 VALUES = ["A", "A", "A", "B", "b", None, None]
@@ -42,3 +45,14 @@ def test_run_covers_every_tenant_and_rule(spark):
 def test_items_of_the_wrong_type_are_dropped(spark):
     df = spark.createDataFrame([("t1", 1), ("t1", 3), ("t1", None)], "tenant_id STRING, c INT")
     assert q.dq_allowed_values(df, "c", "1, 2, x").first().failed_count == 1
+
+
+def test_failing_rows_name_the_rules_they_break(spark):
+    rows = [("t1", 1, "A"), ("t1", 2, "A"), ("t1", 3, None), ("t1", 4, None), ("t1", 5, "x"), ("t1", 6, "B"), ("t2", 7, "A")]
+    df = spark.createDataFrame(rows, "tenant_id STRING, id INT, c STRING").withColumn("ingestion_date", F.lit("2026-05-01").cast("date"))
+    rules = [Row(rule_type=kind, column_name=column, rule_value=value) for kind, column, value in [
+        ("UNIQUE", "c", None), ("UNIQUE", "c", None), ("NOT_NULL", "c", None), ("ALLOWED_VALUES", "c", "A, B"),
+        ("ALLOWED_VALUES", "c", None), ("NOT_NULL", "missing", None), ("RANGE", "c", "1")]]
+    got = {r.row_id: r.broken for r in q.dq_failing_rows(df, rules, "id").collect()}
+    assert got == {1: "UNIQUE c", 2: "UNIQUE c", 3: "NOT_NULL c, UNIQUE c", 4: "NOT_NULL c, UNIQUE c", 5: "ALLOWED_VALUES c"}
+    assert q.dq_failing_rows(df, [], "id").count() == 0
