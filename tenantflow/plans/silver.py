@@ -19,7 +19,7 @@ from tenantflow.schemas import BRONZE_ORDERS, DAY, ORDER_FIELDS, SILVER_ORDERS,
 from tenantflow.session import work_dir
 from tenantflow.sources import bronze as landing
 from tenantflow.sources.logs import log_json_sink
-from tenantflow.sources.silver import path_exists, read_silver, silver_schema_merge, write_slices
+from tenantflow.sources.silver import path_exists, read_silver, silver_partition_overwrite, silver_schema_merge, write_slices
 from tenantflow.sources.tables import read_table
 
 FIRST_DAY, LAST_DAY = date(2026, 5, 1), date(2026, 5, 28)
@@ -69,13 +69,17 @@ def tenant_scan(spark: SparkSession, root: str, tenant: str = "007") -> DataFram
 # -- loads --------------------------------------------------------------------
 
 
-def _load_table(spark: SparkSession, bronze: DataFrame, path: str, now: datetime) -> DataFrame:
+def _load_table(spark: SparkSession, bronze: DataFrame, path: str, now: datetime, delivered: DataFrame | None) -> DataFrame:
     """Write the Silver rows of ``bronze`` slice by slice; return the slices written with row counts."""
     rows = silver_schema_merge(spark, s.to_silver(bronze, now), path)
     write_slices(rows, path)
+    filled = bronze.select(TENANT, DAY).distinct()
+    if delivered is not None:
+        for drop in delivered.join(filled, [TENANT, DAY], "left_anti").collect():
+            silver_partition_overwrite(rows.limit(0), path, drop[TENANT], datetime.strptime(drop[DAY], "%Y%m%d").date())
     slice_schema = StructType([rows.schema[TENANT], rows.schema[DAY]])
-    written = spark.read.schema(slice_schema).parquet(path).join(bronze.select(TENANT, F.col(DAY).alias("_d")).distinct()
-                                            .select(TENANT, F.to_date("_d", "yyyyMMdd").alias(DAY)), [TENANT, DAY], "left_semi")
+    written = spark.read.schema(slice_schema).parquet(path).join(
+        filled.select(TENANT, F.to_date(DAY, "yyyyMMdd").alias(DAY)), [TENANT, DAY], "left_semi")
     return written.groupBy(TENANT, DAY).agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -99,16 +103,18 @@ def _log_load(spark: SparkSession, table_name: str, source: str, run_id: str, te
 
 
 def load_table(spark: SparkSession, bronze: DataFrame, path: str, *, table_name: str, source: str,
-               now: datetime, run_id: str, log_path: str, tenant: str | None = None) -> DataFrame:
+               now: datetime, run_id: str, log_path: str, tenant: str | None = None,
+               delivered: DataFrame | None = None) -> DataFrame:
     """Load one Bronze table into its Silver table and log one event for the load.
 
     Returns the slices written with their row counts. A failure is logged as
     FAILED and re-raised; logging never changes a load's outcome. ``tenant``
-    is set on the event when the load covers one tenant only.
+    is set on the event when the load covers one tenant only. Slices of
+    ``delivered`` (tenant and day text) for which ``bronze`` has no rows are emptied.
     """
     started = time.monotonic()
     try:
-        slices = _load_table(spark, bronze, path, now).checkpoint()
+        slices = _load_table(spark, bronze, path, now, delivered).checkpoint()
     except Exception as err:
         _log_load(spark, table_name, source, run_id, tenant, time.monotonic() - started, str(err), log_path)
         raise
@@ -139,6 +145,19 @@ def bronze_to_silver_products(spark: SparkSession, root: str, now: datetime | No
     return _silver_read(spark, f"{out}/silver_products", SILVER_PRODUCTS)
 
 
+def csv_drops_to_silver(spark: SparkSession, drops: str, table_path: str, log_path: str, now: datetime | None = None) -> DataFrame:
+    """Load the order CSV files landed under ``drops`` into the Silver table at ``table_path``; return the table.
+
+    Headers may differ between files. Each drop replaces its slice, one without
+    records empties it, and a column that is new to the table widens it.
+    """
+    run_now = now or now_utc()
+    load_table(spark, landing.read_landing(spark, drops, ORDER_FIELDS), table_path, table_name="orders", source="orders",
+               now=run_now, run_id=f"load-{run_now:%Y%m%dT%H%M%S}", log_path=log_path,
+               delivered=landing.landed_slices(spark, drops))
+    return read_silver(spark, table_path)
+
+
 def _table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """Whether any drop has landed; a table that is there but can't be read is an error, not an absence."""
     return path_exists(spark, f"{root}/{name}.parquet")
