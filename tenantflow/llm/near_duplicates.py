@@ -6,11 +6,12 @@ taken *in their order in the text*; two texts agree on that sketch with a
 probability that falls with their edit distance, not just with their shared
 vocabulary. Sketches in bands of two name the buckets in which candidates meet.
 
-Exact copies are folded into one representative first. Within a bucket all
-members are compared by their sketches, block by block, and only the edges of
-two spanning forests, most alike first, go on to be verified: a banded
-alignment of the two k-mer sequences counts the k-mers they share in order.
-Links join into groups by alternating star contractions on the cluster.
+Exact copies are folded into one representative first. Within a bucket every
+two members are verified, block by block, by the k-mers they share in order; a
+pair that meets in several buckets is verified in the first. A block returns
+how many links each member has and just enough of them to join its groups, so
+what leaves it grows with its members and not with their pairs. Links join into
+groups by alternating star contractions on the cluster.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ SHINGLE = 5
 #: Bands of two sketches each. Texts that share 8 of 10 k-mers meet in one of them with a probability over 0.99.
 BANDS = 12
 
-#: Members of a bucket that are compared in one block.
+#: Members of a bucket that are verified in one block.
 BLOCK_MEMBERS = 2048
 
 FEATURES = "id long, digest string, sketch binary, grams binary"
@@ -98,100 +99,102 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["id", "digest", "sketch", "grams"])
 
 
-def _spanning_forest(alike: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """The strongest edges that join all members linked by ``least`` agreements or more (Prim's algorithm)."""
-    edges = []
-    best, partner, outside = alike[0].astype(np.int16), np.zeros(len(alike), dtype=np.int64), np.ones(len(alike), dtype=bool)
-    best[0], outside[0] = -1, False
-    for _ in range(len(alike) - 1):
-        member = int(best.argmax())
-        if best[member] >= least:
-            edges.append((int(partner[member]), member))
-        best[member], outside[member] = -1, False
-        closer = outside & (alike[member] > best)
-        best[closer], partner[closer] = alike[member][closer], member
-    return edges
+def block_links(grams: list[np.ndarray], bands: np.ndarray, parts: np.ndarray | None, least: float) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """The links within one block: edges that join its groups, without a cycle, and each member's number of links.
 
+    Two texts are linked if the k-mers they share in the same order are
+    ``least`` of all their k-mers. Left out are pairs that agree on one of
+    ``bands``, a row of earlier bands per member, and those within one of
+    ``parts``: other blocks have them. Labelled k-mers are unique within a
+    text, so the best alignment is the longest rising run of matched places.
+    """
+    sizes = np.array([len(own) for own in grams])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    values, codes = np.unique(np.concatenate(grams), return_inverse=True)
+    owner, place = np.repeat(np.arange(len(grams)), sizes), np.full(len(values), -1)
+    edges, group, counts = [], np.arange(len(grams)), np.zeros(len(grams), dtype=np.int64)
+    for one in range(len(grams) - 1):
+        later = one + 1
+        due = ~(bands[later:] == bands[one]).any(axis=1)
+        if parts is not None:
+            due &= parts[later:] != parts[one]
+        if not due.any():
+            continue
+        own = codes[bounds[one] : bounds[later]]
+        place[own] = np.arange(len(own))
+        at = place[codes[bounds[later] :]]
+        place[own] = -1
+        met = np.flatnonzero(at >= 0)
+        at, other = at[met], owner[met + bounds[later]] - later
+        shared, total = np.bincount(other, minlength=len(due)), sizes[later:] + sizes[one]
+        alike = due & (shared / (total - shared) >= least)
+        turned = other[1:][(other[1:] == other[:-1]) & (at[1:] <= at[:-1])]
+        for two in np.unique(turned[alike[turned]]).tolist():
+            rising = _longest_rise(at[slice(*np.searchsorted(other, [two, two + 1]))].tolist())
+            alike[two] = rising / (total[two] - rising) >= least
+        linked = np.flatnonzero(alike) + later
+        counts[one] += len(linked)
+        counts[linked] += 1
+        joined, first = np.unique(group[linked], return_index=True)
+        fresh = joined != group[one]
+        edges += [(one, two) for two in linked[first[fresh]].tolist()]
+        group[np.isin(group, joined[fresh])] = group[one]
+    return edges, counts
+
+
+def _longest_rise(places: list[int]) -> int:
+    tails: list[int] = []
+    for place in places:
+        at = bisect_left(tails, place)
+        tails[at : at + 1] = [place]
+    return len(tails)
 
-def _candidates(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+
+def _linked(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        first, second = [], []
-        for members in batch.column(0):
+        first, second, links = [], [], []
+        for band, apart, members in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
             members = members.values
-            digests = members.field("digest").to_pylist()
-            if len(digests) == 2:
-                first.append(digests[0])
-                second.append(digests[1])
+            bands = np.frombuffer(b"".join(members.field("sketch").to_pylist()), dtype="<u8").reshape(len(members), -1)[:, :band]
+            if len(members) == 2 and (bands[0] == bands[1]).any():
                 continue
-            sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), dtype="<u4").reshape(len(digests), -1)
-            alike = np.zeros((len(digests), len(digests)), dtype=np.uint8)
-            for seed in range(sketches.shape[1]):
-                alike += sketches[:, seed, None] == sketches[None, :, seed]
-            np.fill_diagonal(alike, 0)
-            for _ in range(2):
-                edges = _spanning_forest(alike, least)
-                for a, b in edges:
-                    alike[a, b] = alike[b, a] = 0
-                    first.append(digests[a])
-                    second.append(digests[b])
-        yield pa.record_batch([pa.array(first, pa.string()), pa.array(second, pa.string())], names=["a", "b"])
-
-
-def candidate_pairs(texts: DataFrame, *, block_members: int = BLOCK_MEMBERS, least: int = 6) -> DataFrame:
-    """Pairs of different texts to verify, as digests ``a`` < ``b``, without repeats.
+            digests = members.field("digest").to_pylist()
+            grams = [np.frombuffer(own, dtype="<u4") for own in members.field("grams").to_pylist()]
+            edges, counts = block_links(grams, bands, members.field("part").to_numpy() if apart else None, least)
+            some = np.flatnonzero(counts).tolist()
+            first += [digests[one] for one, _ in edges] + [digests[member] for member in some]
+            second += [digests[two] for _, two in edges] + [None] * len(some)
+            links += [0] * len(edges) + counts[some].tolist()
+        yield pa.record_batch([pa.array(first, pa.string()), pa.array(second, pa.string()), pa.array(links, pa.int64())],
+                              names=["a", "b", "n_links"])
+
+
+def bucket_places(texts: DataFrame, block_members: int) -> DataFrame:
+    """The blocks (``band``, ``value``, ``i``, ``j``) in which each text, by its ``digest``, meets others.
 
     A bucket with more than ``block_members`` members is dealt into parts, and
-    each pair of parts is compared on its own, so no pair of members is left
-    out and no task holds a whole bucket.
+    each pair of parts is a block, so no pair of members is left out and no
+    task holds a whole bucket.
     """
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.struct(
         i.alias("band"), F.substring("sketch", i * 8 + 1, F.lit(8)).alias("value"))))
-    keyed = texts.select("digest", "sketch", band.alias("key")).withColumn("bucket", F.xxhash64("key")).drop("key")
+    keyed = texts.select("digest", band.alias("key")).select("digest", "key.*")
     half = block_members // 2
-    shared = keyed.groupBy("bucket").count().where("count > 1").select(
-        "bucket", F.ceil(F.col("count") / half).cast("int").alias("parts"))
+    shared = keyed.groupBy("band", "value").count().where("count > 1").select(
+        "band", "value", F.ceil(F.col("count") / half).cast("int").alias("parts"))
     parts, own = F.col("parts"), F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
     others = F.when(parts <= 2, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), parts - 1))
-    placed = keyed.join(shared, "bucket").select(
-        "bucket", "digest", "sketch", F.when(parts <= 2, 0).otherwise(own).alias("own"), F.explode(others).alias("other"))
-    blocks = placed.groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
-        F.collect_list(F.struct("digest", "sketch")).alias("members")).where(F.size("members") > 1)
-    pairs = blocks.select("members").mapInArrow(lambda batches: _candidates(batches, least), "a string, b string")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+    placed = keyed.join(shared, ["band", "value"]).select(
+        "band", "value", "digest", F.when(parts <= 2, 0).otherwise(own).alias("part"), F.explode(others).alias("other"))
+    return placed.select("band", "value", "digest", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
 
 
-def aligned_similarity(one: np.ndarray, two: np.ndarray, least: float) -> float:
-    """The k-mers two texts share in the same order, as a share of all their k-mers.
-
-    Only matches within the band that a similarity of ``least`` leaves room for
-    can count. Labelled k-mers are unique within a text, so the best alignment
-    is the longest rising run of matched places.
-    """
-    total = len(one) + len(two)
-    band = total * (1 - least) / (1 + least)
-    if abs(len(one) - len(two)) > band:
-        return 0.0
-    _, at_one, at_two = np.intersect1d(one, two, return_indices=True)
-    near = np.abs(at_one - at_two) <= band
-    places = at_two[near][np.argsort(at_one[near])]
-    shared = len(places) if (np.diff(places) > 0).all() else _longest_rise(places.tolist())
-    return shared / (total - shared) if total else 1.0
-
-
-def _longest_rise(places: list[int]) -> int:
-    tails: list[int] = []
-    for place in places:
-        at = bisect_left(tails, place)
-        tails[at : at + 1] = [place]
-    return len(tails)
-
-
-def _verified(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grams = [batch.column(i).to_pylist() for i in (2, 3)]
-        same = [aligned_similarity(np.frombuffer(a, dtype="<u4"), np.frombuffer(b, dtype="<u4"), least) >= least
-                for a, b in zip(*grams, strict=True)]
-        yield pa.record_batch(batch.columns[:2], names=["a", "b"]).filter(pa.array(same, pa.bool_()))
+def verified_links(places: DataFrame, grams: DataFrame, least: float) -> DataFrame:
+    """Links ``a``, ``b`` that join all groups, and rows without ``b`` that count links of ``a``: add them up."""
+    blocks = places.join(grams, "digest").groupBy("band", "value", "i", "j").agg(
+        F.collect_list(F.struct("digest", "part", "sketch", "grams")).alias("members")).where(F.size("members") > 1)
+    return blocks.select("band", (F.col("i") != F.col("j")).alias("apart"), "members").mapInArrow(
+        lambda batches: _linked(batches, least), "a string, b string, n_links long")
 
 
 def groups(links: DataFrame) -> DataFrame:
@@ -220,7 +223,8 @@ def _star(edges: DataFrame, moved: Column) -> DataFrame:
     return neighbours.union(centre.select("a", F.col("least").alias("b"))).where("a != b").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, *, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, *, least: float = 0.8, block_members: int = BLOCK_MEMBERS, id_col: str = "doc_id",
+                          text_col: str = "text") -> DataFrame:
     """The group of each document.
 
     One row per row of ``docs``: the id, ``digest`` of its text, ``group_id``
@@ -236,18 +240,15 @@ def near_duplicate_groups(docs: DataFrame, *, least: float = 0.8, id_col: str =
                       .mapInArrow(_features, FEATURES), "near")
     known = features.where("digest is not null")
     texts = known.groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
-    pairs = stored(candidate_pairs(texts.where("sketch is not null")), "near")
+    places = stored(bucket_places(texts.where("sketch is not null"), block_members), "near")
 
     # The k-mers of one copy will do; asking for its id too spreads many copies over the partitions.
-    paired = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    wanted = texts.join(paired, "digest").select(F.col("digest").alias("wanted"), F.col("id").alias("wanted_id"))
+    wanted = texts.join(places.select("digest").distinct(), "digest").select(F.col("digest").alias("wanted"), F.col("id").alias("wanted_id"))
     one = (F.col("digest") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("wanted_id"))
-    grams = stored(known.join(wanted, one).select("digest", "grams").dropDuplicates(["digest"]), "near")
-    links = stored(pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
-                   .select("a", "b", "grams_a", "grams_b")
-                   .mapInArrow(lambda batches: _verified(batches, least), "a string, b string"), "near")
-
-    counts = links.select(F.explode(F.array("a", "b")).alias("digest")).groupBy("digest").agg(F.count("*").alias("n_links"))
+    grams = stored(known.join(wanted, one).select("digest", "sketch", "grams").dropDuplicates(["digest"]), "near")
+    found = stored(verified_links(places, grams, least), "near")
+    links = found.where("b is not null")
+    counts = found.where("b is null").groupBy(F.col("a").alias("digest")).agg(F.sum("n_links").alias("n_links"))
     roots = groups(links).toDF("digest", "root")
     classes = (texts.select("digest", "id").join(roots, "digest", "left").join(counts, "digest", "left")
                .select("digest", "id", F.coalesce("root", "digest").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")))

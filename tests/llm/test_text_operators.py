@@ -51,6 +51,28 @@ def test_near_duplicates_share_a_group(docs):
     assert sorted(kept, key=str) == sorted([1, 4, 4, 5, 5, 6, 7, 8, None], key=str)
 
 
+@pytest.mark.parametrize("block_members", [2048, 300])
+def test_every_near_copy_is_linked_within_a_large_template(spark, block_members):
+    template, draw, texts = prose(11, 200).split(), random.Random(5), []
+
+    def changed(words, times):
+        words = list(words)
+        for at in draw.sample(range(200), times):
+            words[at] = f"new{draw.random()}"
+        return words
+
+    for _ in range(500):  # unlike each other, but each with a partner
+        first = changed(template, 4)
+        texts += [first, changed(first, 3)]
+    windows = [{tuple(words[at : at + 5]) for at in range(196)} for words in texts]
+    links = [[two for two, other in enumerate(windows) if two != one and len(own & other) >= 0.8 * len(own | other)]
+             for one, own in enumerate(windows)]
+    rows = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(texts)], "doc_id long, text string")
+    found = {row.doc_id: row for row in near_duplicate_groups(rows, block_members=block_members).collect()}
+    assert all(found[one].group_id == found[two].group_id for one, own in enumerate(links) for two in own)
+    assert [found[one].n_links for one in range(1000)] == [len(own) for own in links]
+
+
 def test_repeated_passages_match_brute_force(docs):
     rows = docs.select("doc_id", "text").where("doc_id in (1, 2, 3, 7, 8)").collect()
     seen, expected = set(), {}
