@@ -56,19 +56,20 @@ _STEPS = [(one, two, DECAY ** (one + two - 2)) for one in range(1, GAP + 1) for
 
 
 def word_places(part: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where to look: each word, pieces of long ones, and runs of single letters. Starts, ends and texts."""
+    """Where to look: each word and each run of single letters, long ones in pieces. Starts, ends and texts."""
     owner, size = part.owner(), part.ends - part.starts
-    pieces = np.maximum(1, -(-(size - REACH // 2) // (REACH // 2)))
-    word = np.repeat(np.arange(len(size)), pieces)
-    nth = np.arange(len(word)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    starts = part.starts[word] + nth * (REACH // 2)
-    ends, texts = np.minimum(part.ends[word], starts + REACH), owner[word]
     alone = np.concatenate([[False], size == 1, [False]])
-    first, last = np.flatnonzero(alone[1:] & ~alone[:-1]), np.flatnonzero(alone[:-1] & ~alone[1:]) - 1
-    runs = (last - first >= 3) & (owner[np.minimum(first, len(owner) - 1)] == owner[last]) if len(first) else np.zeros(0, bool)
-    first, last = first[runs], last[runs]
-    return (np.concatenate([starts, part.starts[first]]), np.concatenate([ends, np.minimum(part.ends[last], part.starts[first] + REACH)]),
-            np.concatenate([texts, owner[first]]))
+    breaks = np.concatenate([[True], owner[1:] != owner[:-1], [True]])  # a run ends with its text
+    first = np.flatnonzero(alone[1:-1] & (~alone[:-2] | breaks[:-1]))
+    last = np.flatnonzero(alone[1:-1] & (~alone[2:] | breaks[1:]))
+    runs = last - first >= 3
+    starts, ends = np.concatenate([part.starts, part.starts[first[runs]]]), np.concatenate([part.ends, part.ends[last[runs]]])
+    texts = np.concatenate([owner, owner[first[runs]]])
+    step = np.repeat([REACH // 2, 2], [len(owner), runs.sum()])  # blanks take up half of a run: a piece from each letter on
+    pieces = np.maximum(1, -(-(ends - starts - REACH + step) // step))
+    whole = np.repeat(np.arange(len(starts)), pieces)
+    starts = starts[whole] + (np.arange(len(whole)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * step[whole]
+    return starts, np.minimum(ends[whole], starts + REACH), texts[whole]
 
 
 def spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -163,6 +163,11 @@ def test_insults_are_found_with_gaps():
 
     bad = score(["you blorfnag", "a quim-zart here", "b l o r f n a g"])
     assert bad[0] >= 0.7 and bad.min() > score([prose(n, 40) for n in range(2000, 2050)]).max()
+    spaced = "b l o r f n a g"
+    for before in range(12, 19):  # a long run is as bad as the last twelve letters by themselves
+        run = ("h e " * 9)[: 2 * before] + spaced
+        assert score([run])[0] >= score([run[-23:]])[0] - 1e-6 > score(["h e " * 9])[0]
+    assert np.allclose(score(["a", f"you {spaced}", "I see", spaced, "a b"])[[1, 3]], bad[2])  # whatever the neighbours are
 
 
 def test_empty_tables_give_empty_results(spark, nothing):
