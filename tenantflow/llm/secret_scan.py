@@ -63,12 +63,13 @@ def log_ratios(samples: DataFrame) -> list[float]:
     """For each pair of characters, how much likelier the second is after the first in random strings.
 
     ``samples`` has ``token`` and ``random``. Rare pairs lean on how common the
-    second character is; a class without samples finds all equally likely. One
-    count of each pair is taken off, or a lone token would vouch for itself.
+    second character is; a class without samples finds all equally likely. A
+    pair counts once for each different token that has it, less one: so a token
+    never vouches for itself, however many copies of it there are.
     """
     size = len(ALPHABET)
-    pairs = samples.where(F.length("token") > 1).select("random", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("token") - 1), lambda at: _pair(F.col("token"), at))).alias("pair"))
+    pairs = samples.where(F.length("token") > 1).select("random", "token").distinct().select("random", F.explode(F.array_distinct(
+        F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda at: _pair(F.col("token"), at)))).alias("pair"))
     counts = {True: [0] * size**2, False: [0] * size**2}
     for row in pairs.groupBy("random", "pair").count().collect():  # one row for each pair and class at most
         counts[row["random"]][row["pair"]] += row["count"] - 1

@@ -129,10 +129,12 @@ def test_secrets_of_known_forms_and_random_tokens(spark):
     rows = [(1, f"é api_key = 'abc{'x' * 9}' and password: ab"), (2, "AKIA" + "Z" * 16), (3, f"see {token} now"), (4, None)]
     rows += [(5, " ".join("_".join(draw.choices(["order", "total", "customer", "updated", "value"], k=5)) for _ in range(400)))]
     rows += [(6, "\n".join(f"secret={other}" for other in others))]  # what the random model learns from
+    rows += [(n, f"copy {n} of {token}") for n in range(10, 60)]  # copies do not make it an ordinary identifier
     found = {row.doc_id: row for row in secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [(span.kind, span.start, span.end) for span in found[1].base] == [("assign", 2, 25)]
     assert [span.kind for span in found[2].base] == ["access"] and not found[4].spans
     assert [(span.kind, span.start) for span in found[3].spans] == [("random", 4)] and not found[5].spans
+    assert all([span.kind for span in found[n].spans] == ["random"] for n in range(10, 60))
 
 
 def test_languages_are_told_apart(spark):
