@@ -2,10 +2,10 @@
 
 Words are the alphabet and runs of ``EDGE`` words the edges of a de Bruijn
 graph. Within a document each window of ``window`` words has a smallest edge,
-by hash; consecutive windows with the same one walk a path without a branch
-and are compacted into one record: the edge as its anchor, a hash of the whole
-path and the coordinates in the source. Two occurrences of a window always
-share their anchor, so Spark joins find:
+by hash; consecutive windows with the same one are a path, compacted into one
+record: the edge as its anchor, a hash of the whole path and the coordinates in
+the source. Other documents may branch off within a path. Two occurrences of a
+window always share their anchor, so Spark joins find:
 
 * paths that occur again as a whole: all but the first occurrence is repeated;
 * anchors where different paths meet, the branches of the graph: only there are
