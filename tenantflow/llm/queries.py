@@ -10,10 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantflow.llm import language, near_duplicates, quality, secret_scan, toxicity, warc
+from tenantflow.llm import language, near_duplicates, quality, secret_scan, token_alignment, toxicity, warc
 from tenantflow.llm.decontamination import find_benchmark_words
 from tenantflow.llm.mixing import mix
 from tenantflow.llm.repeated_spans import without_repeats
+from tenantflow.llm.storage import stored
 from tenantflow.llm.token_files import read_tokens, write_tokens
 from tenantflow.session import work_dir
 from tenantflow.sources.tables import read_table
@@ -21,6 +22,9 @@ from tenantflow.sources.tables import read_table
 #: The tokenizer's file within the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 
+#: The tokenizers whose tokens are aligned, in the same folder.
+ALIGNED_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
 
 def bucket_of(column: str, buckets: int) -> Column:
     """A fixed split of rows: the crc32 of the value as text, modulo ``buckets``."""
@@ -111,3 +115,10 @@ def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
         ":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens of two tokenizers in every document and report how common the links are."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES]
+    aligned = stored(token_alignment.align(read_table(spark, root, "documents"), *files), "aligned")
+    return token_alignment.summarise(aligned, token_alignment.link_counts(aligned, *files), *files)
