@@ -15,6 +15,7 @@ from tenantflow.llm.decontamination import find_benchmark_words
 from tenantflow.llm.mixing import mix
 from tenantflow.llm.repeated_spans import without_repeats
 from tenantflow.llm.storage import stored
+from tenantflow.llm.suffix_ranks import without_repeated_strings
 from tenantflow.llm.token_files import read_tokens, write_tokens
 from tenantflow.session import work_dir
 from tenantflow.sources.tables import read_table
@@ -122,3 +123,9 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES]
     aligned = stored(token_alignment.align(read_table(spark, root, "documents"), *files), "aligned")
     return token_alignment.summarise(aligned, token_alignment.link_counts(aligned, *files), *files)
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without long byte strings that stand in the corpus more than once."""
+    left = without_repeated_strings(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
