@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tenantflow.llm import language, near_duplicates, quality, secret_scan, token_alignment, toxicity, warc
 from tenantflow.llm.decontamination import find_benchmark_words
 from tenantflow.llm.mixing import mix
+from tenantflow.llm.ranked_search import build_index, search
 from tenantflow.llm.repeated_spans import without_repeats
 from tenantflow.llm.storage import stored
 from tenantflow.llm.suffix_ranks import without_repeated_strings
@@ -129,3 +130,9 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without long byte strings that stand in the corpus more than once."""
     left = without_repeated_strings(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    index = stored(build_index(read_table(spark, root, "documents")), "index")
+    return search(index, read_table(spark, root, "benchmark"))
