@@ -45,12 +45,12 @@ def reach_of(window: int) -> int:
 
     A window has ``window - GRAM + 1`` grams. Its first anchor lies in the first
     stretch, its last in the last one, and all between are the same in every
-    copy. With a stretch of a sixth, over four stretches lie between the two, so at
-    least five phrases.
+    copy. With a stretch of a fifth, more than three stretches lie between the
+    two. No phrase is longer than a stretch, so there are at least four.
     """
-    if window < GRAM + 6:
-        raise ValueError(f"a window has at least {GRAM + 6} bytes")
-    return (window - GRAM) // 6
+    if window < GRAM + 4:
+        raise ValueError(f"a window has at least {GRAM + 4} bytes")
+    return (window - GRAM + 1) // 5
 
 
 class Hashes:
@@ -153,7 +153,7 @@ def _rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """The anchors whose next ``PHRASES`` phrases occur again: ``id``, ``key``, ``anchor`` (its number) and ``rank``.
+    """The anchors whose next ``PHRASES`` phrases occur again: ``id``, ``key`` and ``anchor``, its number.
 
     ``texts`` has ``id``, ``key`` and ``text``. Equal pairs are spread by
     document when they are sorted, so a string that fills a third of the corpus
@@ -162,15 +162,15 @@ def repeated_anchors(texts: DataFrame, window: int) -> DataFrame:
     pairs, phrases = texts.mapInArrow(lambda batches: _phrases(batches, window), PAIRS), 2
     while True:
         ordered = pairs.repartitionByRange("rank", "next", "key").sortWithinPartitions("rank", "next")
-        ranked = stored(ordered.mapInArrow(_rerank, "id long, key long, anchor int, rank long"), "ranks")
+        ranked = ordered.mapInArrow(_rerank, "id long, key long, anchor int, rank long")
         if phrases >= PHRASES:
-            return ranked
+            return ranked.drop("rank")
         ahead = Window.partitionBy("id", "key").orderBy("anchor").rangeBetween(phrases, phrases)
         pairs = ranked.withColumn("next", F.first("rank").over(ahead)).where("next is not null").select("id", "key", "anchor", "rank", "next")
         phrases *= 2
 
 
-MEASURED = "id long, key long, start int, windows int, rank long, core long, whole long"
+MEASURED = "id long, key long, start int, windows int, core long, whole long"
 
 
 def _measure(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -179,17 +179,16 @@ def _measure(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
         found = []
         for row, data in _texts(batch.column(2)):
-            chosen = batch.column(3)[row].values
-            which, ranks = (chosen.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            which = batch.column(3)[row].values.to_numpy()
             anchors, hashes = anchors_of(data, window), Hashes(data)
-            which, ranks = which[anchors.sizes[which] > 0], ranks[anchors.sizes[which] > 0]
+            which = which[anchors.sizes[which] > 0]
             places, starts, sizes = anchors.places[which], anchors.starts[which], anchors.sizes[which]
             core = hashes.of(places, places + window - reach_of(window) + 1)
             whole = hashes.of(starts, starts + sizes - 1 + window)
             found.append((np.full(len(which), ids[row]), np.full(len(which), keys[row]), starts.astype(np.int32),
-                          sizes.astype(np.int32), ranks, _signed(core), _signed(whole)))
+                          sizes.astype(np.int32), _signed(core), _signed(whole)))
         if found:
-            yield _batch(found, "id key start windows rank core whole")
+            yield _batch(found, "id key start windows core whole")
 
 
 WINDOWS = "id long, key long, start int, core long, hash long, open boolean"
@@ -217,17 +216,17 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """Where strings of ``window`` bytes lie that also start elsewhere: ``windows`` of them from ``start`` on."""
-    chosen = repeated_anchors(texts, window).groupBy("id", "key").agg(F.collect_list(F.struct("anchor", "rank")).alias("chosen"))
+    chosen = repeated_anchors(texts, window).groupBy("id", "key").agg(F.collect_list("anchor").alias("chosen"))
     held = stored(texts.join(chosen, ["id", "key"]), "texts")
     met = stored(held.mapInArrow(lambda batches: _measure(batches, window), MEASURED), "windows")
-    wholes = stored(met.groupBy("rank", "core", "whole").agg(
+    wholes = stored(met.groupBy("core", "whole").agg(
         F.count("*").alias("met"), F.min(F.struct("id", "key", "start", "windows")).alias("first")), "windows")
-    again = wholes.where("met > 1").select("rank", "core", "whole")
-    whole = met.join(again, ["rank", "core", "whole"]).select("id", "key", "start", "windows")
+    again = wholes.where("met > 1").select("core", "whole")
+    whole = met.join(again, ["core", "whole"]).select("id", "key", "start", "windows")
 
     # Where an anchor's surroundings differ, some of its windows may still be the same.
-    differ = wholes.groupBy("rank", "core").agg(F.count("*").alias("kinds"), F.min("met").alias("least"))
-    parted = wholes.join(differ.where("kinds > 1 and least = 1"), ["rank", "core"]).select(
+    differ = wholes.groupBy("core").agg(F.count("*").alias("kinds"), F.min("met").alias("least"))
+    parted = wholes.join(differ.where("kinds > 1 and least = 1"), "core").select(
         "first.id", "first.key", F.struct("first.start", "first.windows", "core", (F.col("met") == 1).alias("open")).alias("part"))
     parted = parted.groupBy("id", "key").agg(F.collect_list("part").alias("parts"))
     windows = stored(held.drop("chosen").join(parted, ["id", "key"]).mapInArrow(

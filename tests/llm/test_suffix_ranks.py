@@ -40,7 +40,7 @@ def rows_of(seed):
     return [*rows, rows[0], (None, texts[1]), (None, None), (3, "another text with id 3 " + shared[1])]
 
 
-@pytest.mark.parametrize(("seed", "window"), [(1, 22), (2, 40), (3, 64), (4, 100)])
+@pytest.mark.parametrize(("seed", "window"), [(1, 20), (2, 41), (3, 64), (4, 100)])
 def test_removal_equals_brute_force(spark, seed, window):
     rows = rows_of(seed)
     docs = spark.createDataFrame([(i, text, "k", "r") for i, text in rows], "doc_id long, text string, key string, rank string")
@@ -62,4 +62,4 @@ def test_nothing_repeats_in_an_empty_table(spark):
 
 def test_a_window_needs_room_for_its_anchor():
     with pytest.raises(ValueError):
-        suffix_ranks.reach_of(21)
+        suffix_ranks.reach_of(19)
