@@ -115,7 +115,12 @@ def _signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-PAIRS = "id long, key long, anchor int, rank long, next long"
+def _rank(hashes: np.ndarray) -> np.ndarray:
+    """Ranks have 32 bits, pairs of them 64; two strings that share one by chance are told apart later."""
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+PAIRS = "id long, key long, anchor int, rank int, next int"
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -126,7 +131,7 @@ def _phrases(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         for row, data in _texts(batch.column(2)):
             places = anchors_of(data, window).places
             if len(places) > 2:
-                ranks = _signed(Hashes(data).of(places[:-1], places[1:]))
+                ranks = _rank(Hashes(data).of(places[:-1], places[1:]))
                 count = len(ranks) - 1
                 found.append((np.full(count, ids[row]), np.full(count, keys[row]), np.arange(count, dtype=np.int32), ranks[:-1], ranks[1:]))
                 held += len(data)
@@ -143,12 +148,12 @@ def _rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The first and the last pair of a batch may go on in another one and stay.
     """
     for batch in batches:
-        rank, following = (batch.column(i).to_numpy().view(np.uint64) for i in (3, 4))
+        rank, following = (batch.column(i).to_numpy().view(np.uint32).astype(np.uint64) for i in (3, 4))
         new = np.ones(len(rank) + 1, dtype=bool)
         new[1:-1] = (rank[1:] != rank[:-1]) | (following[1:] != following[:-1])
         keep = ~(new[:-1] & new[1:])
         keep[:1] = keep[-1:] = True
-        ranks = _signed(mix(mix(rank) * _SPREAD + following))
+        ranks = _rank(mix(mix(rank) * _SPREAD + following))
         yield pa.record_batch([*batch.columns[:3], pa.array(ranks)], names=["id", "key", "anchor", "rank"]).filter(pa.array(keep))
 
 
@@ -162,7 +167,7 @@ def repeated_anchors(texts: DataFrame, window: int) -> DataFrame:
     pairs, phrases = texts.mapInArrow(lambda batches: _phrases(batches, window), PAIRS), 2
     while True:
         ordered = pairs.repartitionByRange("rank", "next", "key").sortWithinPartitions("rank", "next")
-        ranked = ordered.mapInArrow(_rerank, "id long, key long, anchor int, rank long")
+        ranked = ordered.mapInArrow(_rerank, "id long, key long, anchor int, rank int")
         if phrases >= PHRASES:
             return ranked.drop("rank")
         ahead = Window.partitionBy("id", "key").orderBy("anchor").rangeBetween(phrases, phrases)
