@@ -148,6 +148,42 @@ def scd_apply(dim: DataFrame, staged: DataFrame, spec: ScdSpec, as_of: date) ->
     return _history(dim).unionByName(targets).unionByName(opened)
 
 
+#: What a merge did to a row; NULL if it stayed as it was.
+CHANGE = "change"
+
+
+def scd_apply_marked(active: DataFrame, staged: DataFrame, spec: ScdSpec, as_of: date) -> DataFrame:
+    """``scd_apply`` on active rows alone, with what happened to each row in ``change``.
+
+    ``opened`` is a key's first version, ``versioned`` one that follows rows now
+    ``closed``, and ``overwritten`` a row with new Type 1 values. The union is
+    windowed once and read once.
+    """
+    frame = _merge_frame(active, staged, spec)
+    changed, is_t = F.col("_changed"), F.col("_t").isNotNull()
+    overwrite = ~changed & F.col("_t1")
+    kept = _target_row(active.schema, spec, as_of, close=changed, overwrite=overwrite)
+    new = _new_version(active.schema, spec, as_of)
+    change = (F.when(is_t & changed, F.lit("closed")).when(is_t & overwrite, F.lit("overwritten"))
+              .when(is_t, F.lit(None)).when(changed, F.lit("versioned")).otherwise(F.lit("opened")))
+    return frame.where(is_t | ~F.col("_has_t_any") | changed).select(
+        *[F.when(is_t, old).otherwise(opened).alias(name) for name, old, opened in zip(active.columns, kept, new, strict=True)],
+        change.alias(CHANGE))
+
+
+def merge_outcomes(written: DataFrame, staged: DataFrame, refused: DataFrame, spec: ScdSpec) -> DataFrame:
+    """Per tenant with staged rows: keys opened, versioned and overwritten, whether it was refused, and its active rows."""
+    key = F.struct(*spec.keys)
+    counted = written.groupBy(TENANT).agg(
+        F.count_if(F.col(CHANGE) == "opened").alias("opened"), F.count_if(F.col(CHANGE) == "versioned").alias("versioned"),
+        F.count_distinct(F.when(F.col(CHANGE) == "overwritten", key)).alias("overwritten"), F.count_if(_is_active()).alias("active_rows"))
+    tenants = staged.select(TENANT).distinct().join(refused.withColumn("refused", F.lit(True)), TENANT, "left")
+    none = F.lit(0).cast("long")
+    return tenants.join(counted, TENANT, "left").select(
+        TENANT, *[F.coalesce(name, none).alias(name) for name in ("opened", "versioned", "overwritten")],
+        F.coalesce("refused", F.lit(False)).alias("refused"), F.coalesce("active_rows", none).alias("active_rows"))
+
+
 def scd_detect_changes(dim: DataFrame, staged: DataFrame, spec: ScdSpec) -> DataFrame:
     """Staged rows labelled ``New`` or ``Changed``; unchanged rows are dropped."""
     frame = _merge_frame(dim, staged, spec)
