@@ -171,17 +171,16 @@ def scd_apply_marked(active: DataFrame, staged: DataFrame, spec: ScdSpec, as_of:
         change.alias(CHANGE))
 
 
-def merge_outcomes(written: DataFrame, staged: DataFrame, refused: DataFrame, spec: ScdSpec) -> DataFrame:
-    """Per tenant with staged rows: keys opened, versioned and overwritten, whether it was refused, and its active rows."""
+def merge_outcomes(written: DataFrame, tenants: DataFrame, spec: ScdSpec) -> DataFrame:
+    """Per tenant of ``tenants``, beside whether it was ``refused``: keys opened, versioned and overwritten, and its active rows."""
     key = F.struct(*spec.keys)
     counted = written.groupBy(TENANT).agg(
         F.count_if(F.col(CHANGE) == "opened").alias("opened"), F.count_if(F.col(CHANGE) == "versioned").alias("versioned"),
         F.count_distinct(F.when(F.col(CHANGE) == "overwritten", key)).alias("overwritten"), F.count_if(_is_active()).alias("active_rows"))
-    tenants = staged.select(TENANT).distinct().join(refused.withColumn("refused", F.lit(True)), TENANT, "left")
     none = F.lit(0).cast("long")
     return tenants.join(counted, TENANT, "left").select(
         TENANT, *[F.coalesce(name, none).alias(name) for name in ("opened", "versioned", "overwritten")],
-        F.coalesce("refused", F.lit(False)).alias("refused"), F.coalesce("active_rows", none).alias("active_rows"))
+        "refused", F.coalesce("active_rows", none).alias("active_rows"))
 
 
 def scd_detect_changes(dim: DataFrame, staged: DataFrame, spec: ScdSpec) -> DataFrame:

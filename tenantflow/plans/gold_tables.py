@@ -40,12 +40,21 @@ RUN_HISTORY = StructType([StructField("run_day", DateType()), *OUTCOMES.fields])
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A Gold table, how staged rows merge into it, and which staged rows refuse their tenant."""
+    """A Gold table and how staged rows merge into it."""
 
     path: str
     schema: StructType
     spec: ScdSpec
-    refuses: Column | None = None
+
+
+#: Marks the staged rows of a tenant that has a row beyond the limits of its Gold table.
+REFUSED = "refused"
+
+
+def judged(staged: DataFrame, beyond: Column, *by: str) -> DataFrame:
+    """Mark all staged rows that share ``by`` with one that is ``beyond`` the limits."""
+    refused = staged.where(beyond).select(*by).distinct().withColumn(REFUSED, F.lit(True))
+    return staged.join(refused, list(by), "left").select(*staged.columns, F.coalesce(REFUSED, F.lit(False)).alias(REFUSED))
 
 
 def start_gold(spark: SparkSession, gold: GoldTable, rows: DataFrame) -> None:
@@ -57,17 +66,16 @@ def start_gold(spark: SparkSession, gold: GoldTable, rows: DataFrame) -> None:
 
 
 def merge_into_gold(spark: SparkSession, gold: GoldTable, staged: DataFrame, as_of: date, **labels: object) -> None:
-    """Merge one staged row per key into the current version and publish the next.
+    """Merge one judged row per key into the current version and publish the next.
 
-    A tenant with a staged row that ``refuses`` holds for keeps its rows; rows
-    without a key are left out. ``labels`` mark the run's outcomes.
+    A refused tenant keeps its rows; rows without a key are left out.
+    ``labels`` mark the run's outcomes.
     """
-    refused = staged.where(F.lit(False) if gold.refuses is None else gold.refuses).select(TENANT).distinct()
-    accepted = staged.join(refused, TENANT, "left_anti").dropna(subset=[TENANT, *gold.spec.keys])
+    accepted = staged.where(~F.col(REFUSED)).drop(REFUSED).dropna(subset=[TENANT, *gold.spec.keys])
     active = read_gold(spark, gold.path, gold.schema, history=False)
     publish_gold(
         spark, gold.path, scd.scd_apply_marked(active, accepted, gold.spec, as_of),
-        lambda written: scd.merge_outcomes(written, staged, refused, gold.spec).select(
+        lambda written: scd.merge_outcomes(written, staged.groupBy(TENANT).agg(F.max(REFUSED).alias(REFUSED)), gold.spec).select(
             *[F.lit(value).alias(name) for name, value in labels.items()], *OUTCOMES.fieldNames()))
 
 
@@ -105,8 +113,8 @@ def mapped_tables(spark: SparkSession, root: str) -> list[MappedTable]:
     return found
 
 
-def stage(spark: SparkSession, root: str, mapped: MappedTable, path: str) -> DataFrame:
-    """Write the newest row of each key under its mapped names, by tenant; return what was written.
+def stage(spark: SparkSession, root: str, mapped: MappedTable, beyond: Column, path: str) -> DataFrame:
+    """Write the newest row of each key under its mapped names, by tenant and judged; return what was written.
 
     Exact repeats can't change the newest row, so the drops are read as they
     are. Rows without a key are staged as one more key, to be judged by the merge.
@@ -119,7 +127,7 @@ def stage(spark: SparkSession, root: str, mapped: MappedTable, path: str) -> Dat
     rows = read_table(spark, root, f"bronze_{mapped.source}").select(*needed, parse_day(DAY).alias(DAY)).join(registered, TENANT, "left_semi")
     keys = [source for source, target in zip(spec.sources, spec.columns, strict=True) if target in spec.keys]
     newest = latest_per_key(rows, [TENANT, *keys], [DAY, *(name for name in first if name not in keys)], drop_null_keys=False)
-    staged = column_mapping_project(newest, spec)
+    staged = judged(column_mapping_project(newest, spec), beyond, TENANT)
     staged.hint("rebalance", TENANT).write.partitionBy(TENANT).parquet(path)
     return spark.read.schema(staged.schema).parquet(path).select(*staged.columns)
 
@@ -134,12 +142,13 @@ def silver_to_gold(spark: SparkSession, root: str, as_of: date = RUN_DATE, gold_
     home, staging = gold_root or work_dir(spark, "gold"), work_dir(spark, "staging")
     parts = []
     for mapped in mapped_tables(spark, root):
-        staged = stage(spark, root, mapped, f"{staging}/{mapped.staging}")
+        limits = breaks_contract() if mapped.name == PRODUCTS_TARGET else F.lit(False)
+        staged = stage(spark, root, mapped, limits, f"{staging}/{mapped.staging}")
         if mapped.name == PRODUCTS_TARGET:
-            gold = GoldTable(f"{home}/{mapped.name}", GOLD_PRODUCTS, mapped.spec, breaks_contract())
+            gold = GoldTable(f"{home}/{mapped.name}", GOLD_PRODUCTS, mapped.spec)
             start_gold(spark, gold, gold_products(spark, root))
         else:
-            empty = scd.empty_dimension(spark, StructType([StructField(f.name, f.dataType) for f in staged.schema]))
+            empty = scd.empty_dimension(spark, StructType([StructField(f.name, f.dataType) for f in staged.drop(REFUSED).schema]))
             gold = GoldTable(f"{home}/{mapped.name}", empty.schema, mapped.spec)
             start_gold(spark, gold, empty)
         merge_into_gold(spark, gold, staged, as_of, run_day=as_of)
@@ -161,12 +170,13 @@ def publish_days(spark: SparkSession, root: str, path: str, first: date, last: d
     Days that the table's run history holds are done and are skipped, so a
     stopped series goes on where it ended.
     """
-    gold = GoldTable(path, GOLD_PRODUCTS, PRODUCT_SPEC, breaks_contract())
+    gold = GoldTable(path, GOLD_PRODUCTS, PRODUCT_SPEC)
     start_gold(spark, gold, gold_products(spark, root))
     done = {row.run_day for row in read_runs(spark, path, RUN_HISTORY).select("run_day").distinct().collect()}
     rows = silver_products(spark, root).where(F.col(DAY).between(F.lit(first), F.lit(last)))
     newest = latest_per_key(rows, [TENANT, "product_id", DAY], PRODUCT_LATEST_ORDER[1:], drop_null_keys=False)
     staging = work_dir(spark, "staging")
+    newest = judged(newest, breaks_contract(), TENANT, DAY)
     newest.hint("rebalance", DAY).write.partitionBy(DAY).parquet(staging)
     staged = spark.read.schema(newest.schema).parquet(staging)
     for day in day_range(first, last):

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantflow.operators import mapping as m
 from tenantflow.operators import registry as r
-from tenantflow.plans.inputs import bronze_orders, table
+from tenantflow.operators.purge import flagged_tenants, purge_tenants
+from tenantflow.plans.inputs import bronze_orders, bronze_products, gold_products, silver_orders, silver_products, table
 from tenantflow.schemas import TENANT_INFO
 from tenantflow.session import work_dir
 
@@ -62,3 +63,11 @@ def mapping_sync(spark: SparkSession, root: str) -> DataFrame:
 def mapping_lint(spark: SparkSession, root: str) -> DataFrame:
     """Mapping errors that would stop a load or merge."""
     return m.mapping_lint(table(spark, root, "table_mapping"), table(spark, root, "column_mapping"))
+
+
+def tenant_purge(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw, Silver and Gold tables without tenants flagged for deletion; return what was removed of each."""
+    tables = {"bronze_orders": bronze_orders(spark, root), "bronze_products": bronze_products(spark, root),
+              "silver_orders": silver_orders(spark, root), "silver_products": silver_products(spark, root),
+              "gold_products": gold_products(spark, root)}
+    return purge_tenants(tables, flagged_tenants(table(spark, root, "tenant_info")), work_dir(spark, "purged"))

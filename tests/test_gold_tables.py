@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tenantflow.plans import gold_tables
 from tenantflow.plans.gold_tables import GoldTable, gold_publish_history, merge_into_gold, publish_days, silver_to_gold, start_gold
 from tenantflow.operators.mapping import PRODUCT_SPEC
-from tenantflow.operators.staging import breaks_contract
 from tenantflow.plans.oracle import reference_sql
 from tenantflow.schemas import GOLD_PRODUCTS, STAGING_PRODUCTS
 from tenantflow.sources.gold import read_gold, read_runs
@@ -84,14 +83,14 @@ def test_mapped_merges_match_reference_sql_and_change_nothing_again(spark, sf001
 
 @pytest.fixture
 def small_gold(spark):
-    gold = GoldTable(tempfile.mkdtemp() + "/gold", GOLD_PRODUCTS, PRODUCT_SPEC, breaks_contract())
+    gold = GoldTable(tempfile.mkdtemp() + "/gold", GOLD_PRODUCTS, PRODUCT_SPEC)
     start_gold(spark, gold, spark.createDataFrame([("007", 1, 1, 1.0, 2.0, "cup", "b", FIRST, FIRST, OPEN_END, True)], GOLD_PRODUCTS))
     return gold
 
 
 def test_a_failed_run_leaves_the_last_version_current(spark, small_gold):
     before = rows_of(read_gold(spark, small_gold.path, GOLD_PRODUCTS))
-    staged = spark.createDataFrame([(1, 1, 1.0, 9.0, "cup", "b", "007", LAST)], STAGING_PRODUCTS)
+    staged = spark.createDataFrame([(1, 1, 1.0, 9.0, "cup", "b", "007", LAST)], STAGING_PRODUCTS).withColumn("refused", F.lit(False))
     broken = staged.withColumn("list_price", F.raise_error(F.lit("stopped")).cast("double"))
     with pytest.raises(Exception, match="stopped"):
         merge_into_gold(spark, small_gold, broken, LAST)
