@@ -1,18 +1,25 @@
 """Order drops as they arrive: Silver slices and running data quality counts.
 
-The source is a folder of landed drops in Parquet; ``delivery`` tells apart
-the times that a tenant's day was delivered, the newest having the greatest
-value. The stream says which slices have new files. Each of these is then
-loaded whole from all files of its newest delivery, so neither a drop that is
-spread over several micro-batches nor a corrected one loses or doubles rows.
+The source is a folder of landed drops in Parquet, laid out as
+``delivery=/ingestion_date=/tenant_id=``; ``delivery`` tells apart the times that
+a tenant's day was delivered, the newest having the greatest value.
+
+The stream carries names of new files, not their rows. For each slice Spark's
+state store remembers the newest delivery and its files. A slice that gets a
+file is loaded whole from these, so neither a drop that is spread over several
+micro-batches nor a corrected one loses or doubles rows, and no file of any
+other slice is opened.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tenantflow.operators.quality import allowed_items, not_allowed
@@ -28,17 +35,48 @@ DELIVERY = "delivery"
 LANDED_ORDERS = StructType([*BRONZE_ORDERS.fields]).add(DELIVERY, "string")
 
 
-def drop_stream(spark: SparkSession, source: str, schema: StructType = LANDED_ORDERS, files_per_batch: int = 256) -> DataFrame:
-    """Stream order drops landing under ``source``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+#: Name, age and size of a file; its content is never asked for.
+FILES = "path string, modificationTime timestamp, length long, content binary"
+KNOWN = "delivery string, files array<string>"
 
 
-def newest_drops(batch: DataFrame, source: str) -> DataFrame:
-    """All rows of the newest delivery of each slice that ``batch`` touches."""
-    landed = batch.sparkSession.read.schema(LANDED_ORDERS).parquet(source)
-    touched = batch.select(TENANT, DAY).distinct()
-    newest = landed.join(touched, [TENANT, DAY]).groupBy(TENANT, DAY).agg(F.max(DELIVERY).alias(DELIVERY))
-    return landed.join(newest, [TENANT, DAY, DELIVERY], "left_semi").select(*BRONZE_ORDERS.fieldNames())
+def _folder_value(name: str) -> Column:
+    """The value in a ``name=value`` folder of a file's path, as it was before it was escaped."""
+    escaped = F.regexp_extract("path", f"/{name}=([^/]*)/", 1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias(name)
+
+
+def _remember(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The files of a slice's newest delivery, if new ones have come; older deliveries that come late are left out."""
+    delivery, files = state.get if state.exists else (None, [])
+    known = delivery, len(files)
+    for part in parts:
+        for arrived, path in zip(part[DELIVERY], part["path"], strict=True):
+            if delivery is None or arrived > delivery:
+                delivery, files = arrived, []
+            if arrived == delivery and path not in files:
+                files = [*files, path]
+    if (delivery, len(files)) != known:
+        state.update((delivery, files))
+        yield pd.DataFrame({TENANT: [key[0]], DAY: [key[1]], "files": [files]})
+
+
+def slice_stream(spark: SparkSession, source: str, files_per_batch: int = 256) -> DataFrame:
+    """Stream the slices whose newest delivery has new files, each with all files of that delivery."""
+    files = (spark.readStream.format("binaryFile").schema(FILES).option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").option("maxFilesPerTrigger", files_per_batch).load(source))
+    named = files.select(_folder_value(TENANT), _folder_value(DAY), _folder_value(DELIVERY), "path")
+    return named.groupBy(TENANT, DAY).applyInPandasWithState(
+        _remember, f"{TENANT} string, {DAY} string, files array<string>", KNOWN, "update", GroupStateTimeout.NoTimeout)
+
+
+def read_drops(slices: DataFrame, source: str) -> DataFrame:
+    """The rows of all files that ``slices`` lists."""
+    paths = [row.path for row in slices.select(F.explode("files").alias("path")).collect()]
+    spark = slices.sparkSession
+    if not paths:
+        return spark.createDataFrame([], BRONZE_ORDERS)
+    return spark.read.schema(LANDED_ORDERS).option("basePath", source).parquet(*paths).select(*BRONZE_ORDERS.fieldNames())
 
 
 def load_orders_stream(spark: SparkSession, source: str, silver: str, checkpoint: str, *, files_per_batch: int = 256) -> None:
@@ -46,10 +84,10 @@ def load_orders_stream(spark: SparkSession, source: str, silver: str, checkpoint
 
     def load(batch: DataFrame, batch_id: int) -> None:
         now = datetime.now(timezone.utc)
-        write_slices(to_silver(newest_drops(batch, source), now), silver)
+        write_slices(to_silver(read_drops(batch, source), now), silver)
 
     q = (
-        drop_stream(spark, source, files_per_batch=files_per_batch).writeStream.foreachBatch(load)
+        slice_stream(spark, source, files_per_batch).writeStream.outputMode("update").foreachBatch(load)
         .option("checkpointLocation", f"{checkpoint}/silver_orders")
         .trigger(availableNow=True)
         .start()
@@ -70,7 +108,7 @@ def dq_count_stream(spark: SparkSession, source: str, target: str, checkpoint: s
     items = allowed_items(ORDER_STATUSES, BRONZE_ORDERS["status"].dataType)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        rows = to_silver(newest_drops(batch, source))
+        rows = to_silver(read_drops(batch, source))
         per_slice = rows.groupBy(TENANT, DAY).agg(
             F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
             F.count_if(not_allowed(F.col("status"), items)).alias("bad_status"),
@@ -78,7 +116,7 @@ def dq_count_stream(spark: SparkSession, source: str, target: str, checkpoint: s
         write_slices(per_slice, target)
 
     q = (
-        drop_stream(spark, source, files_per_batch=files_per_batch).writeStream.foreachBatch(count)
+        slice_stream(spark, source, files_per_batch).writeStream.outputMode("update").foreachBatch(count)
         .option("checkpointLocation", f"{checkpoint}/dq_counts")
         .trigger(availableNow=True)
         .start()

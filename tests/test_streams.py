@@ -24,6 +24,18 @@ def test_a_drop_of_several_files_survives_small_batches_and_a_correction(spark,
     assert [row.amount for row in orders.read_streamed_silver(spark, silver).collect()] == [30.0] * 12
 
 
+def test_a_batch_opens_only_files_of_the_slices_it_touches(spark, tmp_path, monkeypatch):
+    source, silver, state = (str(tmp_path / name) for name in ("source", "silver", "state"))
+    opened, read = [], orders.read_drops
+    monkeypatch.setattr(orders, "read_drops", lambda slices, source: opened.append(
+        {file.rsplit("/", 4)[1] for row in slices.collect() for file in row.files}) or read(slices, source))
+    for delivery in ("2", "1", "3"):
+        land(spark, source, delivery, [float(delivery)] * 5)
+        orders.load_orders_stream(spark, source, silver, state)
+    assert [files for files in opened if files] == [{"delivery=2"}, {"delivery=3"}]
+    assert {row.amount for row in orders.read_streamed_silver(spark, silver).collect()} == {3.0}
+
+
 def test_an_event_from_the_future_does_not_make_others_late(spark, tmp_path):
     source, target, state = (str(tmp_path / name) for name in ("source", "target", "state"))
     bodies = [('{"event_id":"a","event_time":"2099-01-01T00:00:00"}', 1), ('{"event_id":"b","event_time":"2026-05-02T00:00:00"}', 2),
