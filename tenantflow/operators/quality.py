@@ -9,6 +9,7 @@ DataFrames: one row per tenant and rule.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -74,8 +75,6 @@ def _entity_counts(df: DataFrame, rules: Sequence[Row]) -> DataFrame:
     unique_cols: dict[str, list[int]] = {}
     zero: list[int] = []
     for i, r in enumerate(rules):
-        if r.rule_type in (NOT_NULL, UNIQUE, ALLOWED_VALUES) and r.column_name not in df.columns:
-            raise ValueError(f"rule column {r.column_name!r} is not in entity {r.entity_name!r}")
         if r.rule_type == NOT_NULL:
             row_aggs.append(F.count_if(F.col(r.column_name).isNull()).alias(f"f{i}"))
         elif r.rule_type == ALLOWED_VALUES:
@@ -103,9 +102,13 @@ def dq_run(
     event_time: datetime,
     *,
     prefix: str = "sales.",
+    strict: bool = False,
 ) -> DataFrame:
     """Evaluate every active rule for every tenant of ``tenants`` (column ``tenant_id``).
 
+    A rule on a column that its entity lacks gives no results and a warning,
+    so that it doesn't keep the others from being judged; with ``strict`` it is an error.
+
     One result row per tenant and rule row: ``failed_count``, and ``PASSED``
     only at zero. A tenant with no rows, an entity with no data and an
     unknown rule type all pass. No active rules gives an empty result.
@@ -115,6 +118,12 @@ def dq_run(
     parts: list[DataFrame] = []
     by_entity: dict[str | None, list[Row]] = {}
     for r in rule_rows:
+        if r.rule_type in KNOWN_TYPES and r.entity_name in entities and r.column_name not in entities[r.entity_name].columns:
+            message = f"rule column {r.column_name!r} is not in entity {r.entity_name!r}"
+            if strict:
+                raise ValueError(message)
+            warnings.warn(message, stacklevel=2)
+            continue
         by_entity.setdefault(r.entity_name, []).append(r)
     for entity, erules in by_entity.items():
         data = entities.get(entity) if entity is not None else None

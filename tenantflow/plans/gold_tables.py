@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,7 @@ class MappedTable:
     """What the mappings say of one Gold table; ``tenants`` is None if all tenants merge."""
 
     name: str
+    silver: str
     staging: str
     source: str
     tenants: list[str] | None
@@ -101,35 +103,48 @@ def mapped_tables(spark: SparkSession, root: str) -> list[MappedTable]:
     """
     columns = table(spark, root, "column_mapping").where("source_column is not null and target_column is not null")
     rows = table(spark, root, "table_mapping").where(flag("is_active")).groupBy("gold_table").agg(
-        F.collect_set("source_table").alias("sources"), F.max("staging_gold_table").alias("staging"),
+        F.collect_set("source_table").alias("sources"), F.max("staging_gold_table").alias("staging"), F.max("silver_table").alias("silver"),
         F.max(F.col(TENANT).isNull()).alias("everyone"), F.collect_set(TENANT).alias("tenants"))
     found = []
     for row in rows.orderBy("gold_table").collect():
         if len(row.sources) != 1:
             raise ValueError(f"Gold table {row.gold_table!r} has {len(row.sources)} sources")
-        if path_exists(spark, f"{root}/bronze_{row.sources[0]}.parquet"):
-            found.append(MappedTable(row.gold_table, row.staging or f"staging_{row.gold_table}", row.sources[0],
+        source = row.sources[0]
+        if path_exists(spark, f"{root}/bronze_{source}.parquet"):
+            found.append(MappedTable(row.gold_table, row.silver or f"silver_{source}", row.staging or f"staging_{row.gold_table}", source,
                                      None if row.everyone else row.tenants, spec_from_mapping(columns, row.gold_table)))
     return found
 
 
-def stage(spark: SparkSession, root: str, mapped: MappedTable, beyond: Column, path: str) -> DataFrame:
+def stage(rows: DataFrame, mapped: MappedTable, path: str) -> DataFrame:
     """Write the newest row of each key under its mapped names, by tenant and judged; return what was written.
 
-    Exact repeats can't change the newest row, so the drops are read as they
-    are. Rows without a key are staged as one more key, to be judged by the merge.
+    Rows without a key are staged as one more key, to be judged by the merge.
     """
     first, spec = STAGED_FIRST.get(mapped.source, ()), mapped.spec
-    registered = table(spark, root, "tenant_info").select(F.col("TenantId").alias(TENANT)).distinct()
-    if mapped.tenants is not None:
-        registered = registered.where(F.col(TENANT).isin(mapped.tenants))
-    needed = dict.fromkeys([*spec.sources, *first, TENANT])
-    rows = read_table(spark, root, f"bronze_{mapped.source}").select(*needed, parse_day(DAY).alias(DAY)).join(registered, TENANT, "left_semi")
     keys = [source for source, target in zip(spec.sources, spec.columns, strict=True) if target in spec.keys]
-    newest = latest_per_key(rows, [TENANT, *keys], [DAY, *(name for name in first if name not in keys)], drop_null_keys=False)
+    needed = dict.fromkeys([*spec.sources, *first, TENANT, DAY])
+    newest = latest_per_key(rows.select(*needed), [TENANT, *keys], [DAY, *(name for name in first if name not in keys)], drop_null_keys=False)
+    beyond = breaks_contract() if mapped.name == PRODUCTS_TARGET else F.lit(False)
     staged = judged(column_mapping_project(newest, spec), beyond, TENANT)
     staged.hint("rebalance", TENANT).write.partitionBy(TENANT).parquet(path)
-    return spark.read.schema(staged.schema).parquet(path).select(*staged.columns)
+    return rows.sparkSession.read.schema(staged.schema).parquet(path).select(*staged.columns)
+
+
+def merge_mapped(spark: SparkSession, mapped: MappedTable, staged: DataFrame, products: DataFrame, path: str, as_of: date) -> DataFrame:
+    """Merge staged rows into the Gold table at ``path``; return what that did to each tenant.
+
+    A new table starts empty, that of products as ``products``.
+    """
+    if mapped.name == PRODUCTS_TARGET:
+        gold = GoldTable(path, GOLD_PRODUCTS, mapped.spec)
+        start_gold(spark, gold, products)
+    else:
+        empty = scd.empty_dimension(spark, StructType([StructField(f.name, f.dataType) for f in staged.drop(REFUSED).schema]))
+        gold = GoldTable(path, empty.schema, mapped.spec)
+        start_gold(spark, gold, empty)
+    merge_into_gold(spark, gold, staged, as_of, run_day=as_of)
+    return read_runs(spark, path, OUTCOMES, last=True)
 
 
 def silver_to_gold(spark: SparkSession, root: str, as_of: date = RUN_DATE, gold_root: str | None = None) -> DataFrame:
@@ -137,28 +152,19 @@ def silver_to_gold(spark: SparkSession, root: str, as_of: date = RUN_DATE, gold_
 
     ``gold_root`` holds the lasting Gold tables by name and defaults to a new
     folder, where ``gold_dim_products`` starts as the given product dimension
-    and others start empty.
+    and others start empty. Exact repeats can't change a key's newest row, so
+    the drops are read as they are.
     """
     home, staging = gold_root or work_dir(spark, "gold"), work_dir(spark, "staging")
+    registered = table(spark, root, "tenant_info").select(F.col("TenantId").alias(TENANT)).distinct()
     parts = []
     for mapped in mapped_tables(spark, root):
-        limits = breaks_contract() if mapped.name == PRODUCTS_TARGET else F.lit(False)
-        staged = stage(spark, root, mapped, limits, f"{staging}/{mapped.staging}")
-        if mapped.name == PRODUCTS_TARGET:
-            gold = GoldTable(f"{home}/{mapped.name}", GOLD_PRODUCTS, mapped.spec)
-            start_gold(spark, gold, gold_products(spark, root))
-        else:
-            empty = scd.empty_dimension(spark, StructType([StructField(f.name, f.dataType) for f in staged.drop(REFUSED).schema]))
-            gold = GoldTable(f"{home}/{mapped.name}", empty.schema, mapped.spec)
-            start_gold(spark, gold, empty)
-        merge_into_gold(spark, gold, staged, as_of, run_day=as_of)
-        last = current_version(spark, gold.path).parts["runs"][-1]
-        done = spark.read.schema(OUTCOMES).parquet(f"{gold.path}/{last}")
+        tenants = registered if mapped.tenants is None else registered.where(F.col(TENANT).isin(mapped.tenants))
+        rows = read_table(spark, root, f"bronze_{mapped.source}").withColumn(DAY, parse_day(DAY)).join(tenants, TENANT, "left_semi")
+        staged = stage(rows, mapped, f"{staging}/{mapped.staging}")
+        done = merge_mapped(spark, mapped, staged, gold_products(spark, root), f"{home}/{mapped.name}", as_of)
         parts.append(done.select(F.lit(mapped.name).alias("gold_table"), TENANT, "opened", "versioned", "overwritten", "refused"))
-    found = parts[0]
-    for more in parts[1:]:
-        found = found.unionByName(more)
-    return found
+    return reduce(DataFrame.unionByName, parts)
 
 
 # -- one product dimension, published daily -----------------------------------

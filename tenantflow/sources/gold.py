@@ -67,6 +67,6 @@ def read_gold(spark: SparkSession, table: str, schema: StructType, *, history: b
     return _read(spark, table, parts.get(OPEN, []) + parts.get(CLOSED, []) * history, schema)
 
 
-def read_runs(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """What each run so far did to each tenant."""
-    return _read(spark, table, current_version(spark, table).parts.get(RUNS, []), schema)
+def read_runs(spark: SparkSession, table: str, schema: StructType, *, last: bool = False) -> DataFrame:
+    """What each run so far, or only the last one, did to each tenant."""
+    return _read(spark, table, current_version(spark, table).parts.get(RUNS, [])[-1 if last else 0 :], schema)
