@@ -19,6 +19,7 @@ from tenantflow.schemas import BRONZE_ORDERS, DAY, ORDER_FIELDS, SILVER_ORDERS,
 from tenantflow.session import work_dir
 from tenantflow.sources import bronze as landing
 from tenantflow.sources.logs import log_json_sink
+from tenantflow.sources.paths import slice_path
 from tenantflow.sources.silver import path_exists, read_silver, silver_partition_overwrite, silver_schema_merge, write_slices
 from tenantflow.sources.tables import read_table
 
@@ -73,13 +74,14 @@ def _load_table(spark: SparkSession, bronze: DataFrame, path: str, now: datetime
     """Write the Silver rows of ``bronze`` slice by slice; return the slices written with row counts."""
     rows = silver_schema_merge(spark, s.to_silver(bronze, now), path)
     write_slices(rows, path)
-    filled = bronze.select(TENANT, DAY).distinct()
+    filled = bronze.select(TENANT, DAY).distinct().checkpoint()
     if delivered is not None:
         for drop in delivered.join(filled, [TENANT, DAY], "left_anti").collect():
             silver_partition_overwrite(rows.limit(0), path, drop[TENANT], datetime.strptime(drop[DAY], "%Y%m%d").date())
     slice_schema = StructType([rows.schema[TENANT], rows.schema[DAY]])
-    written = spark.read.schema(slice_schema).parquet(path).join(
-        filled.select(TENANT, F.to_date(DAY, "yyyyMMdd").alias(DAY)), [TENANT, DAY], "left_semi")
+    folders = [slice_path(path, [(TENANT, drop[TENANT]), (DAY, drop.day)])
+               for drop in filled.select(TENANT, F.to_date(DAY, "yyyyMMdd").cast("string").alias("day")).collect()]
+    written = spark.read.schema(slice_schema).option("basePath", path).parquet(*folders) if folders else spark.createDataFrame([], slice_schema)
     return written.groupBy(TENANT, DAY).agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -1,8 +1,9 @@
 """The shared Silver tables: Parquet partitioned by tenant and drop day.
 
 Writes replace whole (tenant, day) slices, so reruns are idempotent and other
-slices stay untouched. Files carry their own schema; readers merge them, so a
-column that starts to arrive later reads as NULL in older slices.
+slices stay untouched. The table's schema is kept beside its slices and grows
+when a new column starts to arrive, which reads as NULL in older slices; so no load
+opens files of other slices. A table without a stored schema is read for one once.
 
 Plain Parquet has no transactions: readers may see a slice half replaced
 while a write is in flight. Run one writer per table, as a daily load does.
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tenantflow.sources.paths import slice_path
+from tenantflow.sources.versions import current_version, publish
 from tenantflow.schemas import DAY, TENANT
 
 
@@ -41,9 +43,11 @@ def write_slices(df: DataFrame, path: str) -> None:
     """
     writer = _rebalanced(df).write.partitionBy(TENANT, DAY)
     if path_exists(df.sparkSession, path):
+        store_schema(df, path, table_schema(df.sparkSession, path))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     else:
         writer.mode("errorifexists").parquet(path)
+        store_schema(df, path, StructType([]))
 
 
 def silver_partition_overwrite(df: DataFrame, path: str, tenant: str, day: date) -> None:
@@ -59,15 +63,33 @@ def silver_partition_overwrite(df: DataFrame, path: str, tenant: str, day: date)
         message = F.lit(f"row outside slice ({tenant}, {day})")
         checked = df.where(F.when(wrong, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
     checked = checked.select(*body)
+    if path_exists(df.sparkSession, path):
+        store_schema(checked, path, table_schema(df.sparkSession, path))
     target = slice_path(path, [(TENANT, tenant), (DAY, day.isoformat())])
     checked.hint("rebalance").write.mode("overwrite").parquet(target)
 
 
+def _with_slice(fields: list[StructField]) -> StructType:
+    """Data columns, then tenant (text) and day (DATE)."""
+    body = [f for f in fields if f.name not in (TENANT, DAY)]
+    return StructType([*body, StructField(TENANT, StringType(), True), StructField(DAY, DateType(), True)])
+
+
 def table_schema(spark: SparkSession, path: str) -> StructType:
-    """Merged schema of a Silver table: data columns, then tenant (text) and day (DATE)."""
-    merged = spark.read.option("mergeSchema", "true").parquet(path).schema
-    fields = [f for f in merged.fields if f.name not in (TENANT, DAY)]
-    return StructType(fields + [StructField(TENANT, StringType(), True), StructField(DAY, DateType(), True)])
+    """Schema of a Silver table: data columns, then tenant (text) and day (DATE)."""
+    stored = current_version(spark, path).parts.get("schema")
+    if stored:
+        return StructType.fromJson(stored)
+    return _with_slice(spark.read.option("mergeSchema", "true").parquet(path).schema.fields)
+
+
+def store_schema(df: DataFrame, path: str, known: StructType) -> None:
+    """Keep the ``known`` columns of a table and those that ``df`` adds as its schema."""
+    version = current_version(df.sparkSession, path)
+    added = [StructField(f.name, f.dataType, True) for f in df.schema if f.name not in known.fieldNames()]
+    schema = _with_slice([*known.fields, *added]).jsonValue()
+    if version.parts.get("schema") != schema:
+        publish(df.sparkSession, path, version.next(schema=schema))
 
 
 def read_silver(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +21,12 @@ VERSIONS = "_versions"
 
 @dataclass(frozen=True)
 class Version:
-    """The folders of a version by kind, as paths below the table."""
+    """What a version holds, by kind: mostly folders, as paths below the table."""
 
     number: int = 0
-    parts: dict[str, list[str]] = field(default_factory=dict)
+    parts: dict[str, Any] = field(default_factory=dict)
 
-    def next(self, **parts: list[str]) -> Version:
+    def next(self, **parts: Any) -> Version:
         """The version that follows, with the given kinds replaced."""
         return Version(self.number + 1, {**self.parts, **parts})
 

@@ -51,3 +51,21 @@ def test_unregistered_tenants_keep_their_products(spark, sf0001):
     before = gold.gold_products(spark, sf0001).join(registry, "tenant_id", "left_anti")
     after = gold.silver_to_gold_products(spark, sf0001).join(registry, "tenant_id", "left_anti")
     assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()
+
+
+def test_loading_a_day_opens_no_file_of_other_days(spark, tmp_path):
+    path, names = str(tmp_path / "silver"), {"table_name": "orders", "source": "orders", "now": NOW, "log_path": str(tmp_path / "log")}
+    for number, day in enumerate(DAYS[:3]):
+        drop = drops(spark).where(F.col("ingestion_date") == f"{day:%Y%m%d}")
+        drop = drop.withColumn("discount", F.lit(0.1)) if number == 2 else drop
+        slices = silver.load_table(spark, drop, path, run_id=str(number), **names)
+        assert [tuple(row) for row in slices.collect()] == [("007", day, 1)]
+        if number == 0:
+            earlier = {file: file.read_bytes() for file in (tmp_path / "silver").glob("tenant_id=*/*/*.parquet")}
+            for file in earlier:
+                file.write_bytes(b"not Parquet")
+                (file.parent / f".{file.name}.crc").unlink()
+    for file, content in earlier.items():
+        file.write_bytes(content)
+    found = {row.ingestion_date: row.discount for row in read_silver(spark, path).collect()}
+    assert found == {DAYS[0]: None, DAYS[1]: None, DAYS[2]: 0.1}
