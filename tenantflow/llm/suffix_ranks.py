@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tenantflow.llm.storage import stored
 from tenantflow.llm.words import CHUNK_BYTES, covered, mix
@@ -107,6 +108,23 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield row, np.frombuffer(text.as_buffer(), dtype=np.uint8)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts: they are moved several times, and Spark's own compression does little for prose."""
+    pack = ZstdCompressor().compress
+    for batch in batches:
+        texts = batch.column(2).cast(pa.large_binary())
+        packed = pa.array([pack(text.as_buffer()) if text.is_valid else None for text in texts], pa.binary())
+        yield pa.record_batch([*batch.columns[:2], packed], names=["id", "key", "text"])
+
+
+def _unpacked(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """The bytes of each packed text that isn't NULL, with its row."""
+    unpack = ZstdDecompressor().decompress
+    for row, text in enumerate(column):
+        if text.is_valid:
+            yield row, np.frombuffer(unpack(text.as_buffer()), dtype=np.uint8)
+
+
 def _batch(columns: list, names: str) -> pa.RecordBatch:
     return pa.record_batch([pa.array(np.concatenate(column)) for column in zip(*columns, strict=True)], names=names.split())
 
@@ -183,7 +201,7 @@ def _measure(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
     for batch in batches:
         ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
         found = []
-        for row, data in _texts(batch.column(2)):
+        for row, data in _unpacked(batch.column(2)):
             which = batch.column(3)[row].values.to_numpy()
             anchors, hashes = anchors_of(data, window), Hashes(data)
             which = which[anchors.sizes[which] > 0]
@@ -204,7 +222,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
     for batch in batches:
         ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
         found, held = [], 0
-        for row, data in _texts(batch.column(2)):
+        for row, data in _unpacked(batch.column(2)):
             chosen = batch.column(3)[row].values
             first, sizes, cores, still_open = (chosen.field(i).to_numpy(zero_copy_only=False) for i in range(4))
             total = int(sizes.sum())
@@ -219,10 +237,13 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             yield _batch(found, "id key start core hash open")
 
 
-def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """Where strings of ``window`` bytes lie that also start elsewhere: ``windows`` of them from ``start`` on."""
+def repeated_windows(texts: DataFrame, packed: DataFrame, window: int) -> DataFrame:
+    """Where strings of ``window`` bytes lie that also start elsewhere: ``windows`` of them from ``start`` on.
+
+    ``packed`` has the same texts compressed.
+    """
     chosen = repeated_anchors(texts, window).groupBy("id", "key").agg(F.collect_list("anchor").alias("chosen"))
-    held = stored(texts.join(chosen, ["id", "key"]), "texts")
+    held = stored(packed.join(chosen, ["id", "key"]), "texts")
     met = stored(held.mapInArrow(lambda batches: _measure(batches, window), MEASURED), "windows")
     wholes = stored(met.groupBy("core", "whole").agg(
         F.count("*").alias("met"), F.min(F.struct("id", "key", "start", "windows")).alias("first")), "windows")
@@ -245,10 +266,11 @@ LEFT = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    unpack = ZstdDecompressor().decompress
     for batch in batches:
         found, held = [], 0
         for doc_id, text, spans in zip(*batch.columns, strict=True):
-            data = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
+            data = np.frombuffer(unpack(text.as_buffer()) if text.is_valid else b"", dtype=np.uint8)
             gone = np.zeros(len(data), dtype=bool)
             if spans.is_valid:
                 start, windows = (spans.values.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
@@ -282,8 +304,9 @@ def without_repeated_strings(docs: DataFrame, *, window: int = 400, id_col: str
     no_id = F.lit(-(2**63)).cast("long")
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("id"), F.xxhash64(text_col).alias("key"),
                         F.col(text_col).cast("string").alias("text"))
-    found = repeated_windows(texts, window)
+    packed = texts.mapInArrow(_pack, "id long, key long, text binary")
+    found = repeated_windows(texts, packed, window)
     spans = found.groupBy("id", "key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    left = texts.join(spans, ["id", "key"], "left").select("id", "text", "spans").mapInArrow(
+    left = packed.join(spans, ["id", "key"], "left").select("id", "text", "spans").mapInArrow(
         lambda batches: _cut(batches, window), LEFT)
     return left.withColumn("id", F.nullif("id", no_id)).withColumnRenamed("id", id_col)
