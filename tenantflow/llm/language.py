@@ -10,7 +10,6 @@ language is fitted. Scoring is a product of matrices for a batch of texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,8 +27,6 @@ BUCKETS = 1 << 15
 #: Returned for texts without a letter.
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 #: Lower-cases A-Z and turns every other ASCII character into a blank.
 _FOLD = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else b if b >= 128 else 32 for b in range(256)],
                  dtype=np.uint32)
@@ -57,6 +54,11 @@ class LanguageModel:
         return scores / scores.sum(axis=1, keepdims=True)
 
 
+def has_letter(text: str) -> bool:
+    """Whether the text has a letter of any script; numbers like "½" or "²" are none."""
+    return any(map(str.isalpha, text))
+
+
 def ngram_presence(texts: list[str]) -> np.ndarray:
     """Which hashed n-grams each whole text has."""
     present = np.zeros((len(texts), BUCKETS), dtype=bool)
@@ -72,8 +74,8 @@ def ngram_presence(texts: list[str]) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, rows: int) -> list[tuple[str, str]]:
-    """About ``rows`` different texts of each language, chosen by their hash."""
-    sizes = labelled.groupBy("lang").count().collect()
+    """About ``rows`` different texts of each language, chosen by their hash; copies count once."""
+    sizes = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct().groupBy("lang").count().collect()
     share = F.lit(0.0)
     for size in sizes:
         share = F.when(F.col("lang") == size["lang"], min(1.0, rows / size["count"])).otherwise(share)
@@ -89,7 +91,7 @@ def fit(labelled: DataFrame, *, sample: int = 600, landmarks: int = 192, ridge:
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     taught = sorted(row for row in _sample(rows.where("lang is not null and text is not null"), sample)
-                    if _LETTER.search(row[1]))
+                    if has_letter(row[1]))
     languages = sorted({lang for lang, _ in taught})
     if not languages:
         return LanguageModel([], np.zeros(0, int), np.zeros((0, 0)), np.zeros(0), np.zeros((0, 0)))
@@ -121,7 +123,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, text_at: i
         langs, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         for first in range(0, len(texts), 64):
             part = {first + i: text for i, text in enumerate(texts[first : first + 64].to_pylist())
-                    if text and model.languages and _LETTER.search(text)}
+                    if text and model.languages and has_letter(text)}
             if part:
                 shares = model.probabilities(ngram_presence(list(part.values())))
                 for row, share in zip(part, shares, strict=True):

@@ -163,10 +163,13 @@ def fit_texts(toxic: list[str], clean: list[str], *, landmarks: int = 200, negat
     silent = ToxicityModel(np.zeros(1 << 15, dtype=np.float32), cut=10.0)
     if not toxic or not clean:
         return silent
-    parts = [(label, part) for label, texts in ((1, toxic), (0, clean))
-             for part in word_chunks(pa.array(texts, pa.string()), BLANK_SEPARATED, FOLD_CASE) if len(part.starts)]
+    labelled = [(1, pa.array(toxic, pa.large_string())), (0, pa.array(clean, pa.large_string()))]
+
+    def parts() -> Iterator[tuple[int, Words]]:  # cut anew each time: their words take more memory than the texts
+        return ((label, part) for label, texts in labelled for part in word_chunks(texts, BLANK_SEPARATED, FOLD_CASE) if len(part.starts))
+
     spelled, places, texts, before = [], [], [], 0
-    for label, part in parts:  # each text is in one part, so repeats can go part by part
+    for label, part in parts():  # each text is in one part, so repeats can go part by part
         starts, ends, owner = word_places(part)
         own, same = np.unique(spell(part.data, starts, ends).astype(np.uint8).view(f"V{REACH + 1}").ravel(), return_inverse=True)
         pair = np.unique(same * part.texts + owner)
@@ -202,8 +205,8 @@ def fit_texts(toxic: list[str], clean: list[str], *, landmarks: int = 200, negat
             witness[first[margins[first[:, 0]] > 0, 0]] = True
     model = _fit_machine(words[witness], in_toxic[witness], words[chosen], in_clean[chosen], landmarks)
 
-    worst = np.concatenate([model.worst(part) for _, part in parts])
-    label = np.concatenate([np.full(part.texts, own) for own, part in parts])
+    judged = [(np.full(part.texts, own), model.worst(part)) for own, part in parts()]
+    label, worst = (np.concatenate(side) for side in zip(*judged, strict=True))
     order = np.sort(worst[np.isfinite(worst)])
     missed = np.searchsorted(np.sort(worst[label == 1]), order) / max(1, (label == 1).sum())
     false = 1 - np.searchsorted(np.sort(worst[label == 0]), order) / max(1, (label == 0).sum())
@@ -214,9 +217,14 @@ def fit_texts(toxic: list[str], clean: list[str], *, landmarks: int = 200, negat
 
 def fit(labelled: DataFrame, *, toxic_sample: int = 2000, clean_sample: int = 4000, text_col: str = "text",
         label_col: str = "toxic") -> ToxicityModel:
-    """Fit on about so many different texts of each label (0 or 1), chosen by their hash."""
+    """Fit on about so many different texts of each label (0 or 1), chosen by their hash.
+
+    Copies of a text count once, so texts that are copied often neither crowd
+    out others nor thin out the sample.
+    """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text is not null")
-    counts = {row["label"]: row["count"] for row in rows.where("label in (0, 1)").groupBy("label").count().collect()}
+    different = rows.where("label in (0, 1)").select("label", F.xxhash64("text").alias("hash")).distinct()
+    counts = {row["label"]: row["count"] for row in different.groupBy("label").count().collect()}
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     texts = {}
     for label, wanted in ((1, toxic_sample), (0, clean_sample)):
