@@ -5,20 +5,24 @@ record types and other headers before it touches a payload, and inflates only
 the payloads that are asked for. ``df.write.format("warc")`` writes one file
 per task, each record a gzip member of its own, as the format prescribes. The
 member's header says how long it is, so a reader can step over it; archives
-from elsewhere lack that and are read through.
+from elsewhere lack that and are read through; plain ``.warc`` files are read too.
 
-A written folder has a list of its files. It appears only when all tasks have
-ended well, and readers go by it, so what a lost task left behind never counts.
+Every write adds a list of its files to the folder. It appears only when all
+tasks have ended well, and readers go by these lists, so what a lost task left
+behind never counts.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -51,7 +55,16 @@ HEADERS = {
     "payload_bytes": "X-Payload-Length",
 }
 
-FILES = "_files.json"
+#: How the names of lists of files begin.
+FILES = "_files"
+
+#: What makes a revisit one: its payload has the digest of the record it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+#: Names the headers whose values are percent-encoded, since they hold characters that a header can't.
+ENCODED = "X-Percent-Encoded"
+
+_UNFIT = re.compile(r"[\x00-\x1F\x7F]|^ | \Z")
 
 #: A file can be split where a record starts, about every so many bytes.
 SPLIT_BYTES = 32 << 20
@@ -64,9 +77,17 @@ def _store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
+def header_lines(headers: dict[str, str]) -> list[str]:
+    """Headers as lines; values with line breaks and the like are encoded, so that they come back unchanged."""
+    unfit = [name for name, value in headers.items() if _UNFIT.search(value)]
+    encode = lambda value: re.sub(f"%|{_UNFIT.pattern}", lambda found: f"%{ord(found[0]):02X}", value)
+    lines = [f"{name}: {encode(value) if name in unfit else value}" for name, value in headers.items()]
+    return [*lines, f"{ENCODED}: {' '.join(unfit)}"] if unfit else lines
+
+
 def pack_record(headers: dict[str, str], payload: bytes) -> bytes:
     """One record as a gzip member whose extra field holds its packed and its full length."""
-    lines = [f"{name}: {value}" for name, value in headers.items()]
+    lines = header_lines(headers)
     block = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(payload)}", "", ""]).encode() + payload + b"\r\n\r\n"
     squeeze = zlib.compressobj(4, zlib.DEFLATED, -zlib.MAX_WBITS)
     packed = squeeze.compress(block) + squeeze.flush()
@@ -77,10 +98,28 @@ def pack_record(headers: dict[str, str], payload: bytes) -> bytes:
 
 def _headers(block: bytes) -> dict[str, str]:
     lines = block.decode("utf-8", "replace").split("\r\n")[1:]
-    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines if line)}
-
-
-def read_records(file: pa.NativeFile, start: int, end: int, wanted, payloads: bool) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    found = {name.strip(" \t").lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines if line)}
+    return found | {name: unquote(found[name]) for name in found.get(ENCODED.lower(), "").lower().split() if name in found}
+
+
+def read_plain_record(file: pa.NativeFile, data: bytes, wanted: Callable[[dict[str, str]], bool],
+                      payloads: bool) -> tuple[int, dict[str, str] | None, bytes | None]:
+    """An uncompressed record that begins with ``data``: its length, and its headers and payload if ``wanted``."""
+    while b"\r\n\r\n" not in data and (more := file.read(1 << 14)):
+        data += more
+    head, _, body = data.partition(b"\r\n\r\n")
+    headers = _headers(head)
+    size = int(headers.get("content-length", 0))
+    length = len(head) + 4 + size + 4
+    if not wanted(headers):
+        return length, None, None
+    if payloads and len(body) < size:
+        body += file.read(size - len(body))
+    return length, headers, body[:size] if payloads else None
+
+
+def read_records(file: pa.NativeFile, start: int, end: int, wanted: Callable[[dict[str, str]], bool],
+                 payloads: bool) -> Iterator[tuple[dict[str, str], bytes | None]]:
     """The records that start from ``start`` to before ``end`` and whose headers ``wanted`` accepts."""
     at = start
     while at < end:
@@ -88,6 +127,12 @@ def read_records(file: pa.NativeFile, start: int, end: int, wanted, payloads: bo
         data = file.read(1 << 14)
         if not data:
             return
+        if data[:2] != b"\x1f\x8b":
+            length, headers, body = read_plain_record(file, data, wanted, payloads)
+            at += length
+            if headers is not None:
+                yield headers, body
+            continue
         length = 0
         if data[3:4] == b"\x04" and data[12:14] == b"sl":
             length = _EXTRA.unpack_from(data, 12)[2]
@@ -135,13 +180,16 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> Sequence[InputPartition]:
         store, root = _store(self.path)
-        if store.get_file_info(f"{root}/{FILES}").type == fs.FileType.File:
-            with store.open_input_stream(f"{root}/{FILES}") as file:
-                listed = json.loads(file.read())
-            return [Piece(name, start, end) for name, edges in listed for start, end in zip(edges[:-1], edges[1:], strict=True)]
         if store.get_file_info(root).type == fs.FileType.File:
             return [Piece("", 0, store.get_file_info(root).size)]
         found = store.get_file_info(fs.FileSelector(root))
+        lists = [info.path for info in found if info.base_name.startswith(FILES)]
+        if lists:
+            listed = []
+            for path in lists:
+                with store.open_input_stream(path) as file:
+                    listed += json.loads(file.read())
+            return [Piece(name, start, end) for name, edges in listed for start, end in zip(edges[:-1], edges[1:], strict=True)]
         return [Piece(info.base_name, 0, info.size) for info in found if info.base_name.endswith((".warc.gz", ".warc"))]
 
     def read(self, partition: Piece) -> Iterator[pa.RecordBatch]:
@@ -177,10 +225,14 @@ class WarcWriter(DataSourceArrowWriter):
         store, root = _store(self.path)
         store.create_dir(root, recursive=True)
         name, edges, at = f"{uuid.uuid4().hex}.warc.gz", [0], 0
+        written_at = f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
         with store.open_output_stream(f"{root}/{name}", compression=None) as file:
             for batch in iterator:
                 for row in batch.to_pylist():
                     headers = {name: str(row[column]) for column, name in HEADERS.items() if row.get(column) is not None}
+                    headers["WARC-Date"] = written_at
+                    if row["record_type"] == "revisit":
+                        headers["WARC-Profile"] = REVISIT_PROFILE
                     record = pack_record(headers, row["payload"] or b"")
                     if at - edges[-1] >= SPLIT_BYTES:
                         edges.append(at)
@@ -191,7 +243,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, root = _store(self.path)
         store.create_dir(root, recursive=True)
-        with store.open_output_stream(f"{root}/{FILES}") as file:
+        with store.open_output_stream(f"{root}/{FILES}-{uuid.uuid4().hex}.json") as file:
             file.write(json.dumps([[done.name, done.edges] for done in messages if done]).encode())
 
     def abort(self, messages: list[Written | None]) -> None:
