@@ -12,6 +12,7 @@ table of character pairs is collected.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,33 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 SPAN = "struct<start:int,end:int,value:string>"
 
+#: Elements folded at once: adding to an array copies it, so arrays that grow are kept short.
+STRIDE = 128
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """For each element, what ``step`` makes of all elements before it, beginning with ``start``.
+
+    ``step`` is a sum, maximum or the like, and ``start`` adds nothing to it:
+    elements are taken in groups of ``STRIDE`` and these together afterwards.
+    """
+    def folded(some: Column) -> Column:
+        return F.aggregate(some, F.array(start), lambda done, value: F.array_append(done, step(F.element_at(done, -1), value)))
+
+    def joined(groups: Column) -> Column:
+        firsts = F.slice(folded(F.transform(groups, lambda group: F.element_at(group, -1))), F.lit(1), F.size(groups))
+        return F.flatten(F.zip_with(groups, firsts, lambda group, first: F.transform(
+            F.slice(group, F.lit(1), F.size(group) - 1), lambda own: step(first, own))))
+
+    return bound(values, lambda whole: bound(
+        F.transform(F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(STRIDE)),
+                    lambda first: folded(F.slice(whole, first, F.lit(STRIDE)))), joined))
+
 
 def found(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
     """All matches of ``pattern`` from left to right, as spans of code points.
@@ -40,23 +68,43 @@ def found(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
     """
     whole, values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(begin.alias("start"), end.alias("end"), part["value"].alias("value")).cast(SPAN)
-        keep = F.length(part["value"]) >= least
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+    def placed(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0)))
+        before = running(sizes, F.lit(0), lambda so_far, size: so_far + size)
+        spans = F.zip_with(parts, before, lambda part, at: F.struct(
+            (at + F.length(part["gap"])).alias("start"), (at + F.length(part["gap"]) + F.length(part["match"])).alias("end"),
+            part["value"].alias("value")))
+        return F.filter(spans, lambda span: F.length(span["value"]) >= least).cast(f"array<{SPAN}>")
+
+    return F.when(text.rlike(pattern), bound(parts, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def apart_from(tokens: Column, known: Column) -> Column:
+    """The tokens that overlap none of the known spans, found in one pass over both in order."""
+    last = F.lit(2**31 - 1)
+    marked = lambda spans, own: F.transform(spans, lambda span: F.struct(
+        span["start"].alias("start"), F.lit(own).alias("own"), span["end"].alias("end"), span["value"].alias("value")))
+
+    def free(marks: Column) -> Column:
+        ends = F.transform(marks, lambda mark: F.when(mark["own"], F.lit(0)).otherwise(mark["end"]))
+        starts = F.reverse(F.transform(marks, lambda mark: F.when(mark["own"], last).otherwise(mark["start"])))
+        rows = F.arrays_zip(marks.alias("mark"), running(ends, F.lit(0), F.greatest).alias("reached"),
+                            F.reverse(running(starts, last, F.least)).alias("next"))
+        kept = F.filter(rows, lambda row: row["mark"]["own"] & (row["reached"] <= row["mark"]["start"]) & (row["next"] >= row["mark"]["end"]))
+        return F.transform(kept, lambda row: F.struct(row["mark"]["start"].alias("start"), row["mark"]["end"].alias("end"),
+                                                      row["mark"]["value"].alias("value")))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["spans"]).otherwise(F.array().cast(f"array<{SPAN}>"))
+    both = F.array_sort(F.concat(marked(known, False), marked(tokens, True)))
+    return F.when((F.size(known) == 0) | (F.size(tokens) == 0), tokens).otherwise(bound(both, free).cast(f"array<{SPAN}>"))
 
 
-def _pair(token: Column, at: Column) -> Column:
-    """The number of the character pair at a place of a token."""
-    letters = F.lit(ALPHABET)
-    code = lambda place: F.greatest(F.instr(letters, F.substring(token, place, F.lit(1))), F.lit(1)) - 1
-    return code(at) * len(ALPHABET) + code(at + 1)
+def character_pairs(token: Column) -> Column:
+    """The numbers of all pairs of neighbouring characters."""
+    codes = F.transform(F.split(token, ""), lambda letter: F.greatest(F.instr(F.lit(ALPHABET), letter), F.lit(1)) - 1)
+    return bound(codes, lambda codes: F.zip_with(
+        F.slice(codes, F.lit(1), F.length(token) - 1), F.slice(codes, F.lit(2), F.length(token) - 1),
+        lambda first, second: first * len(ALPHABET) + second))
 
 
 def log_ratios(samples: DataFrame) -> list[float]:
@@ -68,8 +116,8 @@ def log_ratios(samples: DataFrame) -> list[float]:
     never vouches for itself, however many copies of it there are.
     """
     size = len(ALPHABET)
-    pairs = samples.where(F.length("token") > 1).select("random", "token").distinct().select("random", F.explode(F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda at: _pair(F.col("token"), at)))).alias("pair"))
+    pairs = samples.where(F.length("token") > 1).select("random", "token").distinct().select(
+        "random", F.explode(F.array_distinct(character_pairs(F.col("token")))).alias("pair"))
     counts = {True: [0] * size**2, False: [0] * size**2}
     for row in pairs.groupBy("random", "pair").count().collect():  # one row for each pair and class at most
         counts[row["random"]][row["pair"]] += row["count"] - 1
@@ -97,18 +145,15 @@ def scan(docs: DataFrame, *, margin: float = 0.7, id_col: str = "doc_id", text_c
     rows = stored(docs.select(F.col(id_col).alias("id"), *forms, found(text, TOKEN).alias("tokens")), "secrets")
 
     known = F.concat(*[F.col(kind) for kind, *_ in KINDS])
-    free = F.filter("tokens", lambda token: ~F.exists(known, lambda span: (
-        (span["start"] < token["end"]) & (token["start"] < span["end"]))))
+    free = apart_from(F.col("tokens"), known)
     samples = rows.select(F.explode(F.concat(
         F.transform(known, lambda span: F.struct(span["value"].alias("token"), F.lit(True).alias("random"))),
         F.transform(free, lambda span: F.struct(span["value"].alias("token"), F.lit(False).alias("random"))))).alias("sample"))
     ratios = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in log_ratios(samples.select("sample.*")))), ",").cast("array<double>")
 
     def looks_random(span: Column) -> Column:
-        pairs = F.length(span["value"]) - 1
-        total = F.aggregate(F.sequence(F.lit(1), pairs), F.lit(0.0), lambda so_far, at: (
-            so_far + F.get(ratios, _pair(span["value"], at))))
-        return total / pairs >= margin
+        total = F.aggregate(character_pairs(span["value"]), F.lit(0.0), lambda so_far, pair: so_far + F.get(ratios, pair))
+        return total / (F.length(span["value"]) - 1) >= margin
 
     def named(spans: Column, rank: int, kind: str) -> Column:
         return F.transform(spans, lambda span: F.struct(
