@@ -135,7 +135,7 @@ def _without(raw: str, part: Words, text: int, hits: bytes) -> str:
     return b"".join([*pieces, data[at:]]).decode()
 
 
-def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, *, size: int = 10, clean: bool = False,
+def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, *, size: int = 10, clean: bool = False, short_items: bool = True,
                          keep: Sequence[str] = ("doc_id",), text_col: str = "text", item_col: str = "item_id",
                          item_text_col: str = "text", block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """How much of each document is benchmark text.
@@ -146,10 +146,14 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, *, size: int = 1
     without the hit spans; kept columns that bear these names are replaced.
     NULL and empty texts have no words;
     repeated rows are judged one by one; an item without an id still marks
-    words but isn't listed. With an empty benchmark nothing is hit.
+    words but isn't listed. With an empty benchmark nothing is hit. Without
+    ``short_items``, items of fewer than ``size`` words are passed over: an
+    answer of one common word stands in many texts that have nothing to do
+    with it.
     """
     windows = (benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
                .mapInArrow(lambda batches: _item_windows(batches, size), WINDOWS)
+               .where(F.lit(short_items) | (F.col("length") == size))
                .groupBy("length", "hash", "words").agg(F.collect_set("item").alias("items")))
     spark = docs.sparkSession
     added = ["n_words", "n_hit", "items", *["clean_text"] * clean]

@@ -95,6 +95,12 @@ def mix(docs: DataFrame, *, weights: tuple[int, ...] = (1, 2, 3), most_epochs: i
                           (epochs * F.col("size") + partial).cast("long").alias("taken"))
 
 
+def row_key(columns: list[str]) -> Column:
+    """128 bits that tell rows apart. Hashes pass over NULLs, so these are marked: a value counts in its own column only."""
+    marked = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
+    return F.struct(F.xxhash64(F.lit(1), *marked).alias("high"), F.xxhash64(F.lit(2), *marked).alias("low"))
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents that ``mix`` takes, as often as it takes them, with the columns of ``docs``.
 
@@ -102,7 +108,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     once, to meet the decisions on them. Equal rows share a hash and are told
     apart by having one decision each.
     """
-    keyed = docs.withColumn("row key", F.xxhash64(*docs.columns))
+    keyed = docs.withColumn("row key", row_key(docs.columns))
     decided = mix(keyed, keep=["row key"], **options).select("row key", F.struct("size", "taken").alias("decision"))
     return taken_documents(keyed.dropDuplicates(["row key"]).join(decided, "row key")).select(docs.columns)
 

@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tenantflow.llm import token_codec, warc
 from tenantflow.llm.token_files import read_tokens, write_tokens
@@ -58,3 +59,25 @@ def test_archives_without_record_lengths_are_read_through(spark, tmp_path):
     (tmp_path / "other.warc.gz").write_bytes(b"".join(members))
     rows = spark.read.format("warc").load(str(tmp_path)).where("record_type = 'response'").collect()
     assert [row.payload.decode() for row in rows] == ["b" * 9, ""]
+
+
+def test_archives_grow_by_appends_and_keep_odd_addresses(spark, tmp_path):
+    warc.register(spark)
+    path, odd = str(tmp_path / "archive"), ["a\r\n\r\nWARC-Type: metadata", " b%0A\tü\x85 ", "c\n", "", "d%20e"]
+    pages = spark.createDataFrame([(n, url, f"page {n}") for n, url in enumerate(odd)], "page_id long, url string, html string")
+    for part in (pages.where("page_id < 3"), pages.where("page_id >= 3")):
+        warc.with_revisits(part).write.format("warc").mode("append").save(path)
+    read = spark.read.format("warc").load(path)
+    found = sorted((row.payload.decode(), row.target_uri, row.record_type) for row in read.collect())
+    assert found == [(f"page {n}", url, "response") for n, url in enumerate(odd)]
+    assert [row.payload for row in read.where(F.col("target_uri") == odd[0]).collect()] == [b"page 0"]
+
+
+def test_plain_archives_are_read(spark, tmp_path):
+    warc.register(spark)
+    records = [f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode()
+               for kind, body in (("warcinfo", "a" * 70_000), ("response", "b" * 20_000), ("response", ""))]
+    (tmp_path / "other.warc").write_bytes(b"".join(records))
+    read = spark.read.format("warc").load(str(tmp_path))
+    assert [len(row.payload) for row in read.collect()] == [70_000, 20_000, 0]
+    assert read.where("record_type = 'response'").count() == 2

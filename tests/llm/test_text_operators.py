@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tenantflow.llm import language, quality, secret_scan, toxicity
 from tenantflow.llm.decontamination import find_benchmark_words
@@ -98,6 +99,8 @@ def test_benchmark_passages_are_found_and_cut_out(spark, docs):
     assert (found[1].n_words, found[1].n_hit, found[1]["items"]) == (200, 23, ["long", "short"])
     assert found[1].clean_text.split() == words[:20] + words[40:60] + words[63:]
     assert found[5].n_words == 0 and found[7].n_hit == 0
+    long_only = {row.doc_id: row for row in find_benchmark_words(docs, items, short_items=False).collect()}
+    assert (long_only[1].n_hit, long_only[1]["items"]) == (20, ["long"])
 
 
 def test_a_mix_meets_every_target_to_the_word(docs):
@@ -114,6 +117,12 @@ def test_a_mix_meets_every_target_to_the_word(docs):
     assert words == sum(total for _, total in taken.values())
 
 
+def test_a_mix_tells_rows_apart_by_where_their_nulls_are(spark):
+    rows = [(1, "a b c", "en", None), (1, "a b c", None, "en"), (1, "a b c", None, "en")]
+    mixed = mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), most_epochs=1)
+    assert sorted(map(str, (tuple(row) for row in mixed.collect()))) == sorted(map(str, rows))
+
+
 def test_quality_counts_and_hosts(spark):
     line = "one two three four five six seven eight nine ten"
     rows = [(1, f"{line}\n{line}\nalpha # beta", "a"), (2, prose(1, 50), "a"), (3, None, None), (4, prose(2, 50), "b")]
@@ -137,6 +146,21 @@ def test_secrets_of_known_forms_and_random_tokens(spark):
     assert all([span.kind for span in found[n].spans] == ["random"] for n in range(10, 60))
 
 
+def test_places_of_secrets_match_brute_force(spark):
+    draw, pieces = random.Random(3), ["é ", "x", "tok_", " secret=abcdefg1", "\n", "AKIA" + "Q" * 17, "a1b2c3d4e5f6a7b8c9d0e1f2a3 ",
+                                      "AnIdentifierWithoutAnEnd "]
+    texts = ["".join(draw.choices(pieces, k=size)) for size in [0, 1, 5, 50, 900] * 8]
+    known = F.concat(*[secret_scan.found(F.col("text"), pattern, group, least) for _, pattern, group, least in secret_scan.KINDS])
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select(
+        "text", known.alias("known"), secret_scan.found(F.col("text"), secret_scan.TOKEN).alias("tokens"))
+    for row in rows.withColumn("free", secret_scan.apart_from(F.col("tokens"), F.col("known"))).collect():
+        forms = [(m.start(), m.end(), m[group]) for _, pattern, group, least in secret_scan.KINDS
+                 for m in re.finditer(pattern, row.text) if len(m[group]) >= least]
+        tokens = [(m.start(), m.end(), m[0]) for m in re.finditer(secret_scan.TOKEN, row.text)]
+        assert [tuple(span) for span in row.known] == forms and [tuple(span) for span in row.tokens] == tokens
+        assert [tuple(span) for span in row.free] == [t for t in tokens if not any(k[0] < t[1] and t[0] < k[1] for k in forms)]
+
+
 def test_languages_are_told_apart(spark):
     def text(seed, letters):
         draw = random.Random(seed)
@@ -144,12 +168,26 @@ def test_languages_are_told_apart(spark):
 
     rows = [(text(n, letters), lang) for n in range(60) for lang, letters in (("aa", "abcdef"), ("bb", "defghi"))]
     model = language.fit(spark.createDataFrame([*rows, (None, "aa"), ("12", "aa"), ("x", None)], "text string, lang string"))
-    new = spark.createDataFrame([(text(99, "abcdef"), "aa"), (text(98, "defghi"), "bb"), ("1 2", "und"), (None, "und")],
+    new = spark.createDataFrame([(text(99, "abcdef"), "aa"), (text(98, "defghi"), "bb"), ("1 ½²①", "und"), (None, "und")],
                                 "text string, lang_pred string")
     found = language.identify(new.withColumnRenamed("lang_pred", "want"), model).collect()
     assert [row.lang_pred for row in found] == [row.want for row in found]
 
 
+def test_copies_of_texts_do_not_empty_the_samples(spark):
+    copies = F.explode(F.sequence(F.lit(1), F.lit(500)))
+    insulting = [(f"{prose(n, 9)} blorfnag {prose(-n, 9)}", 1) for n in range(40)]
+    copied = spark.createDataFrame(insulting, "text string, toxic int").withColumn("copy", copies).drop("copy")
+    clean = spark.createDataFrame([(prose(n, 20), 0) for n in range(100, 400)], "text string, toxic int")
+    model = toxicity.fit(copied.union(clean), toxic_sample=100)
+    scores = {row.text: row.toxicity for row in toxicity.score(
+        spark.createDataFrame([("you blorfnag",), (prose(999, 20),)], "text string"), model).collect()}
+    assert scores["you blorfnag"] >= 0.7 > scores[prose(999, 20)]
+
+    taught = spark.createDataFrame([(prose(n, 30), "aa") for n in range(3)], "text string, lang string").withColumn("copy", copies)
+    assert language.fit(taught.drop("copy"), sample=10).languages == ["aa"]
+
+
 def test_insults_are_found_with_gaps():
     insults = ["blorfnag", "quimzart"]
     clean = [prose(n, 40) for n in range(300)]
