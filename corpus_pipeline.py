@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = find_benchmark_words(docs, read_table(spark, root, "benchmark"), keep=docs.columns)
+    """Drop documents that hold ten words in a row of a benchmark item."""
+    found = find_benchmark_words(docs, read_table(spark, root, "benchmark"), keep=docs.columns, short_items=False)
     return found.where("n_hit = 0").select(docs.columns)
 
 
