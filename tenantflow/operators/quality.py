@@ -248,16 +248,22 @@ def dq_history(results: DataFrame) -> DataFrame:
 GATE_LIMITS = {"HIGH": 0, "MEDIUM": 10}
 
 
-def dq_gate(results: DataFrame, tenants: DataFrame, limits: Mapping[str, int] = GATE_LIMITS) -> DataFrame:
-    """Tenants to hold back from Gold, judged on each tenant's latest DQ run.
+def latest_dq_run(results: DataFrame) -> DataFrame:
+    """The results of each tenant's latest run, exact repeats once.
 
-    The latest run is the ``runId`` holding the greatest ``event_time`` (ties
-    to the largest ``runId``). ``tenants`` has column ``tenant_id``.
+    That is the ``runId`` holding the greatest ``event_time``, ties to the largest ``runId``.
     """
     rows = results.distinct()
     latest = rows.groupBy("tenantId").agg(F.max_by("runId", F.struct("event_time", "runId")).alias("runId"))
-    last_run = rows.join(latest, ["tenantId", "runId"], "left_semi")
-    sums = last_run.groupBy(F.col("tenantId").alias(TENANT)).agg(
+    return rows.join(latest, ["tenantId", "runId"], "left_semi")
+
+
+def dq_gate(results: DataFrame, tenants: DataFrame, limits: Mapping[str, int] = GATE_LIMITS) -> DataFrame:
+    """Tenants to hold back from Gold, judged on each tenant's latest DQ run.
+
+    ``tenants`` has column ``tenant_id``.
+    """
+    sums = latest_dq_run(results).groupBy(F.col("tenantId").alias(TENANT)).agg(
         *[F.sum(F.when(F.col("severity") == sev, F.col("failed_count")).otherwise(0)).cast("long").alias(sev) for sev in limits]
     )
     out = tenants.select(TENANT).distinct().join(sums, TENANT, "left")

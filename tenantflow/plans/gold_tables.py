@@ -14,10 +14,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from tenantflow.functions.columns import parse_day
 from tenantflow.operators import scd
+from tenantflow.operators.history import REPAIRED, repaired_history
 from tenantflow.operators.mapping import PRODUCT_SPEC, ScdSpec, column_mapping_project, flag, spec_from_mapping
 from tenantflow.operators.silver import latest_per_key
 from tenantflow.operators.staging import PRODUCT_LATEST_ORDER, breaks_contract
@@ -201,3 +202,38 @@ def gold_replay_daily_contract_check(spark: SparkSession, root: str, first: date
     """The product dimension after one merge a day that refuses tenants with rows beyond the Gold limits."""
     gold = publish_days(spark, root, work_dir(spark, "gold") + "/gold_dim_products", first, last)
     return read_gold(spark, gold.path, GOLD_PRODUCTS)
+
+
+# -- repair -------------------------------------------------------------------
+
+#: What a repair did to a tenant.
+REPAIRS = StructType().add(TENANT, "string").add("repaired_keys", "long").add("active_rows", "long")
+
+
+def repair_gold_products(spark: SparkSession, path: str) -> None:
+    """Repair the history of the product table at ``path`` and publish it as the next version.
+
+    Until all of it is written, readers see the version before.
+    """
+    def outcomes(written: DataFrame) -> DataFrame:
+        keys = written.groupBy(TENANT, "product_id").agg(F.max(REPAIRED).alias(REPAIRED), F.count_if("is_active").alias("active"))
+        return keys.groupBy(TENANT).agg(F.count_if(REPAIRED).alias("repaired_keys"), F.sum("active").alias("active_rows"))
+
+    publish_gold(spark, path, repaired_history(read_gold(spark, path, GOLD_PRODUCTS)), outcomes, replace=True)
+
+
+def repaired_products(spark: SparkSession, path: str) -> DataFrame:
+    """The products whose history the last repair changed."""
+    marked = StructType([*GOLD_PRODUCTS.fields, StructField(REPAIRED, BooleanType())])
+    return read_gold(spark, path, marked).where(REPAIRED).select(TENANT, "product_id").distinct()
+
+
+def gold_history_repair(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Give every product one active version and a history without overlaps or gaps; return the repaired dimension.
+
+    ``path`` holds the lasting table and defaults to a new one that starts as the given dimension.
+    """
+    target = path or work_dir(spark, "gold") + "/gold_dim_products"
+    start_gold(spark, GoldTable(target, GOLD_PRODUCTS, PRODUCT_SPEC), gold_products(spark, root))
+    repair_gold_products(spark, target)
+    return read_gold(spark, target, GOLD_PRODUCTS)

@@ -33,11 +33,11 @@ def read_dimension(spark: SparkSession, version_path: str, schema: StructType) -
     return spark.read.schema(schema).parquet(version_path).select(*schema.fieldNames())
 
 
-def publish_gold(spark: SparkSession, table: str, rows: DataFrame, outcomes_of) -> None:
+def publish_gold(spark: SparkSession, table: str, rows: DataFrame, outcomes_of, *, replace: bool = False) -> None:
     """Write a run's rows and outcomes, then make them the current version of the table.
 
     ``rows`` are all active rows and those the run closed; earlier history stays
-    where it is. ``outcomes_of`` turns the written rows into the run's outcomes,
+    where it is, unless they ``replace`` the whole table. ``outcomes_of`` turns the written rows into the run's outcomes,
     which join the table's run history.
     """
     version = current_version(spark, table)
@@ -48,7 +48,7 @@ def publish_gold(spark: SparkSession, table: str, rows: DataFrame, outcomes_of)
     added = {state: [f"{DATA}/state={state}/run={run}"] * path_exists(spark, f"{table}/{DATA}/state={state}/run={run}")
              for state in (OPEN, CLOSED)}
     outcomes_of(_read(spark, table, added[OPEN] + added[CLOSED], rows.schema)).coalesce(1).write.parquet(f"{table}/{RUNS}/{run}")
-    publish(spark, table, version.next(**{OPEN: added[OPEN], CLOSED: version.parts.get(CLOSED, []) + added[CLOSED],
+    publish(spark, table, version.next(**{OPEN: added[OPEN], CLOSED: version.parts.get(CLOSED, []) * (not replace) + added[CLOSED],
                                           RUNS: [*version.parts.get(RUNS, []), f"{RUNS}/{run}"]}))
 
 

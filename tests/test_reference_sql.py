@@ -2,12 +2,12 @@
 
 import pytest
 
-from tenantflow.plans import gold, quality, registry, silver, telemetry
+from tenantflow.plans import gold, gold_tables, operations, quality, registry, silver, telemetry
 from tenantflow.plans.oracle import oracle_queries
 from tests.compare import assert_same
 
 PLANS = {}
-for module in (gold, quality, registry, silver, telemetry):
+for module in (gold, gold_tables, operations, quality, registry, silver, telemetry):
     for name in oracle_queries():
         if hasattr(module, name):
             PLANS[name] = getattr(module, name)
