@@ -103,8 +103,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Score every document for toxicity; a third of the documents is held out from fitting."""
     docs = read_table(spark, root, "documents").withColumn("held_out", bucket_of("doc_id", 3) == 1)
+    hashed = docs.where(~F.coalesce("held_out", F.lit(False))).select("doc_id", "text", F.xxhash64("text").alias("hash"))
     labels = read_table(spark, root, "labels").where("toxic is not null").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where(~F.coalesce("held_out", F.lit(False))).join(labels, "doc_id"))
+    model = toxicity.fit(hashed.join(labels, "doc_id"), hash_col="hash")
     scored = toxicity.score(docs, model, keep=["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
 

@@ -216,16 +216,20 @@ def fit_texts(toxic: list[str], clean: list[str], *, landmarks: int = 200, negat
 
 
 def fit(labelled: DataFrame, *, toxic_sample: int = 2000, clean_sample: int = 4000, text_col: str = "text",
-        label_col: str = "toxic") -> ToxicityModel:
+        label_col: str = "toxic", hash_col: str | None = None) -> ToxicityModel:
     """Fit on about so many different texts of each label (0 or 1), chosen by their hash.
 
     Copies of a text count once, so texts that are copied often neither crowd
-    out others nor thin out the sample.
+    out others nor thin out the sample. Where labels are joined to texts,
+    ``hash_col`` should name the texts' ``xxhash64`` taken before the join: then
+    only sampled texts go through it.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text is not null")
-    different = rows.where("label in (0, 1)").select("label", F.xxhash64("text").alias("hash")).distinct()
+    text_hash = F.col(hash_col) if hash_col else F.xxhash64(text_col)
+    rows = labelled.where(F.col(text_col).isNotNull()).select(
+        F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), text_hash.alias("hash"))
+    different = labelled.select(F.col(label_col).cast("int").alias("label"), text_hash.alias("hash")).where("label in (0, 1)").distinct()
     counts = {row["label"]: row["count"] for row in different.groupBy("label").count().collect()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
+    draw = F.pmod("hash", F.lit(1 << 20)) / float(1 << 20)
     texts = {}
     for label, wanted in ((1, toxic_sample), (0, clean_sample)):
         chosen = rows.where((F.col("label") == label) & (draw < min(1.0, wanted / max(1, counts.get(label, 0)))))
