@@ -70,6 +70,15 @@ def slice_stream(spark: SparkSession, source: str, files_per_batch: int = 256) -
         _remember, f"{TENANT} string, {DAY} string, files array<string>", KNOWN, "update", GroupStateTimeout.NoTimeout)
 
 
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The slices of a micro-batch as rows of ``spark``, the session that started the stream.
+
+    A stream's own session runs without adaptive execution, and so without the
+    rebalancing that keeps each slice in few files: every task would write a file into every slice.
+    """
+    return spark.createDataFrame(batch.collect(), batch.schema)
+
+
 def read_drops(slices: DataFrame, source: str) -> DataFrame:
     """The rows of all files that ``slices`` lists."""
     paths = [row.path for row in slices.select(F.explode("files").alias("path")).collect()]
@@ -84,7 +93,7 @@ def load_orders_stream(spark: SparkSession, source: str, silver: str, checkpoint
 
     def load(batch: DataFrame, batch_id: int) -> None:
         now = datetime.now(timezone.utc)
-        write_slices(to_silver(read_drops(batch, source), now), silver)
+        write_slices(to_silver(read_drops(_in_session(spark, batch), source), now), silver)
 
     q = (
         slice_stream(spark, source, files_per_batch).writeStream.outputMode("update").foreachBatch(load)
@@ -108,7 +117,7 @@ def dq_count_stream(spark: SparkSession, source: str, target: str, checkpoint: s
     items = allowed_items(ORDER_STATUSES, BRONZE_ORDERS["status"].dataType)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        rows = to_silver(read_drops(batch, source))
+        rows = to_silver(read_drops(_in_session(spark, batch), source))
         per_slice = rows.groupBy(TENANT, DAY).agg(
             F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
             F.count_if(not_allowed(F.col("status"), items)).alias("bad_status"),

@@ -36,6 +36,14 @@ def test_a_batch_opens_only_files_of_the_slices_it_touches(spark, tmp_path, monk
     assert {row.amount for row in orders.read_streamed_silver(spark, silver).collect()} == {3.0}
 
 
+def test_each_streamed_slice_is_written_as_one_small_file(spark, tmp_path):
+    source, silver, state = (str(tmp_path / name) for name in ("source", "silver", "state"))
+    land(spark, source, "1", [float(amount) for amount in range(200)])
+    orders.load_orders_stream(spark, source, silver, state)
+    assert orders.read_streamed_silver(spark, silver).count() == 200
+    assert len(list((tmp_path / "silver").glob("tenant_id=*/*/*.parquet"))) == 1
+
+
 def test_an_event_from_the_future_does_not_make_others_late(spark, tmp_path):
     source, target, state = (str(tmp_path / name) for name in ("source", "target", "state"))
     bodies = [('{"event_id":"a","event_time":"2099-01-01T00:00:00"}', 1), ('{"event_id":"b","event_time":"2026-05-02T00:00:00"}', 2),
