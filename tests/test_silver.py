@@ -59,3 +59,11 @@ def test_csv_landing_round_trip_on_odd_rows(spark):
     landing.bronze_landing(rows, path)
     back = landing.read_landing(spark, path, ORDER_FIELDS).select(*BRONZE_ORDERS.fieldNames())
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_landed_drops_take_less_room_than_their_text(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("id AS order_id", "'left at the door' AS notes", "'007' AS tenant_id", "'20260501' AS ingestion_date")
+    landing.bronze_landing(rows, str(tmp_path))
+    assert sum(file.stat().st_size for file in tmp_path.glob("*/*/part-*")) < 5000 * len("left at the door") / 2
+    back = landing.bronze_csv_scan(spark, str(tmp_path), "007", "20260501", ORDER_FIELDS)
+    assert back.where("notes = 'left at the door'").select("order_id").distinct().count() == 5000
