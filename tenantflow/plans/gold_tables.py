@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 from tenantflow.functions.columns import parse_day
 from tenantflow.operators import scd
 from tenantflow.operators.history import REPAIRED, repaired_history
-from tenantflow.operators.mapping import PRODUCT_SPEC, ScdSpec, column_mapping_project, flag, spec_from_mapping
+from tenantflow.operators.mapping import PRODUCT_SPEC, ScdSpec, column_mapping_project as project_columns, flag, spec_from_mapping
 from tenantflow.operators.silver import latest_per_key
 from tenantflow.operators.staging import PRODUCT_LATEST_ORDER, breaks_contract
 from tenantflow.plans.gold import FIRST_DAY, LAST_DAY, PRODUCTS_TARGET, RUN_DATE, day_range
@@ -127,7 +127,7 @@ def stage(rows: DataFrame, mapped: MappedTable, path: str) -> DataFrame:
     needed = dict.fromkeys([*spec.sources, *first, TENANT, DAY])
     newest = latest_per_key(rows.select(*needed), [TENANT, *keys], [DAY, *(name for name in first if name not in keys)], drop_null_keys=False)
     beyond = breaks_contract() if mapped.name == PRODUCTS_TARGET else F.lit(False)
-    staged = judged(column_mapping_project(newest, spec), beyond, TENANT)
+    staged = judged(project_columns(newest, spec), beyond, TENANT)
     staged.hint("rebalance", TENANT).write.partitionBy(TENANT).parquet(path)
     return rows.sparkSession.read.schema(staged.schema).parquet(path).select(*staged.columns)
 
