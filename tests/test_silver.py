@@ -28,6 +28,14 @@ def test_repeats_kept_once_per_drop_only(spark):
     assert to_silver(df).count() == 3
 
 
+def test_rows_are_shuffled_once_before_repeats_are_dropped(spark):
+    rows = [("t1", "20260501", 0.0), ("t1", "20260501", -0.0), ("t1", "20260501", 1.5), ("t1", "20260501", None), ("t1", "20260501", None)]
+    silver = to_silver(spark.createDataFrame(rows, "tenant_id STRING, ingestion_date STRING, amount DOUBLE"))
+    assert silver.count() == 3
+    above, *below = silver._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "HashAggregate" in above and len(below) == 1 and "Aggregate" not in below[0]
+
+
 def test_reload_replaces_only_its_slice(spark, sf0001):
     path = tempfile.mkdtemp() + "/silver"
     silver = to_silver(bronze_orders(spark, sf0001), NOW)
