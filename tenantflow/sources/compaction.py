@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,9 @@ WORK, REPLACED, READY = "_compaction", "replaced", "_ready"
 #: Folders moved at once.
 MOVES = 16
 
+#: What a folder name holds in place of NULL.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 #: The slice folder within a file's path, as it is named on disk.
 SLICE_FOLDER = rf"/({TENANT}=[^/]*/{DAY}=[^/]*)/[^/]*$"
 
@@ -81,15 +84,28 @@ def settle(spark: SparkSession, table: str) -> None:
         _move(spark, f"{table}/{WORK}/{run}", f"{table}/{WORK}/{REPLACED}/{run}/_done")
 
 
+def _folder_value(column: str) -> Column:
+    """The value of a partition column that a slice's folder name stands for; a plus sign stands for itself there."""
+    text = F.regexp_extract("slice", rf"(?:^|/){column}=([^/]*)", 1)
+    return F.url_decode(F.replace(F.nullif(text, F.lit(NULL_FOLDER)), F.lit("+"), F.lit("%2B")))
+
+
+def packed_rows(rows: DataFrame, scattered: DataFrame) -> DataFrame:
+    """The rows of scattered slices, those of one new file together.
+
+    The slices to pack are sent to all tasks: they are fewer than the files that the
+    driver lists to read the table. So rows are shuffled once, and a large slice never meets in one task.
+    """
+    slices = scattered.select(_folder_value(TENANT).alias("_tenant"), _folder_value(DAY).cast(rows.schema[DAY].dataType).alias("_day"), "wanted")
+    chosen = rows.join(F.broadcast(slices), F.col(TENANT).eqNullSafe(F.col("_tenant")) & F.col(DAY).eqNullSafe(F.col("_day")))
+    spread = chosen.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "wanted").alias("_file"))
+    return spread.repartition(TENANT, DAY, "_file").select(*rows.columns)
+
+
 def _pack(spark: SparkSession, table: str, scattered: DataFrame, path: str) -> None:
     """Write the rows of scattered slices anew, each slice in at most its wanted number of files."""
     rows = read_silver(spark, table, table_schema(spark, table))
-    # File paths of rows are encoded once more than folder names; a plus sign stands for itself there.
-    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    chosen = rows.select("*", F.regexp_extract(file, SLICE_FOLDER, 1).alias("_slice")).join(
-        scattered.select(F.col("slice").alias("_slice"), "wanted"), "_slice")
-    spread = chosen.withColumn("_file", F.pmod(F.xxhash64(*rows.columns), "wanted")).repartition(TENANT, DAY, "_file")
-    spread.select(*rows.columns).write.partitionBy(TENANT, DAY).parquet(path)
+    packed_rows(rows, scattered).write.partitionBy(TENANT, DAY).parquet(path)
 
 
 def compact(spark: SparkSession, table: str, target_bytes: int = 256 << 20) -> int:

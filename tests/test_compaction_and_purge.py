@@ -51,6 +51,18 @@ def test_large_slices_keep_several_files(spark, table):
     assert 1 < max(files_per_slice(path).values()) < 5 and rows_of(spark, path) == rows
 
 
+def test_packing_shuffles_rows_once(spark, table):
+    path, _ = table
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table with many files
+    try:
+        scattered = compaction.scattered_slices(spark, path, 256 << 20).checkpoint()
+        plan = compaction.packed_rows(spark.read.schema(ROWS).parquet(path), scattered)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("stop", [0, 1, 2, 3, 10, 23, 24])
 def test_a_stop_between_any_two_steps_loses_and_doubles_nothing(spark, table, monkeypatch, stop):
     path, rows = table
