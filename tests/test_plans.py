@@ -1,6 +1,9 @@
 """Physical plans: filters reach the scan, no Python UDFs, one shuffle for the merge."""
 
+import pytest
+
 from tenantflow.plans import gold, silver
+from tenantflow.schemas import BRONZE_ORDERS
 
 
 def plan(df) -> str:
@@ -25,3 +28,21 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "notes" not in schema and "customer_id" in schema and "..." not in schema
+
+
+@pytest.fixture
+def order_tables(spark, tmp_path):
+    """An order table and the mapping of its key, made up for the test."""
+    spark.createDataFrame([], BRONZE_ORDERS).write.parquet(f"{tmp_path}/bronze_orders.parquet")
+    spark.sql("""SELECT 'CM-1' column_map_id, 'order_id' source_column, 'order_id' target_column, 'gold_dim_orders' target_table,
+        CAST(NULL AS STRING) transformation_logic, true is_primary_key, false is_scd_type1, false is_scd_type2, false track_changes,
+        true is_active""").write.parquet(f"{tmp_path}/column_mapping.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("report", [
+    gold.column_mapping_project,
+])
+def test_order_rows_are_shuffled_before_they_are_compared(spark, order_tables, report):
+    scan = plan(report(spark, order_tables)).split("Exchange")[-1]
+    assert "Scan parquet" in scan and "Aggregate" not in scan
