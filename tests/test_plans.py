@@ -2,7 +2,7 @@
 
 import pytest
 
-from tenantflow.plans import gold, silver
+from tenantflow.plans import gold, quality, silver
 from tenantflow.schemas import BRONZE_ORDERS
 
 
@@ -42,6 +42,7 @@ def order_tables(spark, tmp_path):
 
 @pytest.mark.parametrize("report", [
     gold.column_mapping_project,
+    quality.dq_unique_approx,
 ])
 def test_order_rows_are_shuffled_before_they_are_compared(spark, order_tables, report):
     scan = plan(report(spark, order_tables)).split("Exchange")[-1]
