@@ -43,6 +43,7 @@ def order_tables(spark, tmp_path):
 @pytest.mark.parametrize("report", [
     gold.column_mapping_project,
     quality.dq_unique_approx,
+    silver.silver_late_orders,
 ])
 def test_order_rows_are_shuffled_before_they_are_compared(spark, order_tables, report):
     scan = plan(report(spark, order_tables)).split("Exchange")[-1]
