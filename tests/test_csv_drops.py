@@ -5,7 +5,7 @@ from pathlib import Path
 
 from tenantflow.plans.silver import csv_drops_to_silver
 from tenantflow.schemas import ORDER_FIELDS
-from tenantflow.sources.bronze import bronze_csv_scan
+from tenantflow.sources.bronze import bronze_csv_scan, bronze_landing
 
 NOW = datetime(2026, 5, 29, 6, 0, tzinfo=timezone.utc)
 
@@ -45,3 +45,11 @@ def test_new_delivery_replaces_or_empties_its_slice(spark, tmp_path):
     assert set(rows) == {("t", 1, 1), ("t", 1, 2), ("t", 2, 1)}
     assert (rows["t", 2, 1].amount, rows["t", 2, 1].discount) == (5.0, 0.5)
     assert rows["t", 1, 1].ingestion_date == date(2026, 5, 1)
+
+
+def test_landed_drops_take_less_room_than_their_text(spark, tmp_path):
+    notes = "a note made up for the test, " * 200
+    rows = spark.createDataFrame([(1, notes, "t", "20260501")], "order_id long, notes string, tenant_id string, ingestion_date string")
+    bronze_landing(rows, str(tmp_path / "landed"))
+    assert sum(file.stat().st_size for file in (tmp_path / "landed").rglob("part-*")) < len(notes) / 10
+    assert load(spark, tmp_path, "landed")["t", 1, 1].notes == notes
